@@ -134,14 +134,32 @@ def discounted_ltv(x, t_x, T, m, bg: BgNbdParams, gg: GammaGammaParams,
     return total
 
 
+def with_discounted_ltv(df: DataFrame, x: str, t_x: str, T: str, m: str, bg: BgNbdParams,
+                       gg: GammaGammaParams, name: str = "predicted_ltv", months: int = LTV_MONTHS,
+                       discount: float = MONTHLY_DISCOUNT) -> DataFrame:
+    """Adds the discounted lifetime value as ``name``.
+
+    Each monthly E(30i) is its own column, so every series is built and
+    evaluated once and the final sum only combines plain columns.
+    """
+    xc, txc, Tc = (F.col(c).cast("double") for c in (x, t_x, T))
+    staged = df.withColumn("_order_value", expected_order_value(xc, F.col(m), gg))
+    for i in range(1, months + 1):
+        staged = staged.withColumn(f"_e{i}", bgnbd_expected_purchases(xc, txc, Tc, float(MONTH_DAYS * i), bg))
+    total = F.lit(0.0)
+    for i in range(1, months + 1):
+        previous = F.col(f"_e{i - 1}") if i > 1 else F.lit(0.0)
+        total = total + F.col("_order_value") * (F.col(f"_e{i}") - previous) / F.lit((1.0 + discount) ** i)
+    return staged.withColumn(name, total).drop("_order_value", *[f"_e{i}" for i in range(1, months + 1)])
+
+
 def customer_ltv(summary: DataFrame, bg: BgNbdParams, gg: GammaGammaParams,
                  months: int = LTV_MONTHS, discount: float = MONTHLY_DISCOUNT) -> DataFrame:
     """Discounted lifetime value of every returning customer (x > 0)."""
     returning = summary.where(F.col("repeat_count") > 0)
-    return returning.select("customer_id", discounted_ltv(
-        F.col("repeat_count").cast("double"), F.col("last_purchase_age").cast("double"),
-        F.col("customer_age").cast("double"), F.col("avg_repeat_value"), bg, gg, months, discount
-    ).alias("predicted_ltv"))
+    out = with_discounted_ltv(returning, "repeat_count", "last_purchase_age", "customer_age",
+                              "avg_repeat_value", bg, gg, "predicted_ltv", months, discount)
+    return out.select("customer_id", "predicted_ltv")
 
 
 def attach_ltv(cust: DataFrame, ltv: DataFrame) -> DataFrame:

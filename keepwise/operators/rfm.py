@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keepwise.functions.numeric import exact_sum
 from keepwise.functions.ranking import exact_quantiles, global_row_number
+from keepwise.session import materialize
 
 QUINTILE_PROBABILITIES = (0.2, 0.4, 0.6, 0.8)
 
@@ -81,6 +82,7 @@ def rfm_scores(cust: DataFrame, approx: bool = False) -> DataFrame:
     Frequency is scored by the quintile of its rank, ties broken by ascending
     customer id: max(1, ceil(5·(rank−1)/(n−1))), and 1 when n = 1.
     """
+    cust = materialize(cust)  # read four times below
     r_edges = quantile_edges(cust, "recency_days", approx).select(
         *[F.col(f"e{i}").alias(f"_r{i}") for i in range(4)])
     m_edges = quantile_edges(cust, "monetary", approx).select(

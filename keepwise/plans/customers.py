@@ -9,8 +9,7 @@ from keepwise.operators import churn, rfm
 from keepwise.plans.cleaning import CLEAN_TRANSACTIONS_SQL, clean_lines
 
 # Per-customer RFM metrics as SQL (a CTE body named rfm_metrics).
-RFM_METRICS_CTE = f"""
-clean AS ({CLEAN_TRANSACTIONS_SQL}),
+RFM_BODY_CTE = """
 snapshot AS (SELECT max(invoice_ts) + INTERVAL 1 DAY AS snapshot, max(invoice_ts) AS latest FROM clean),
 activity AS (
   SELECT customer_id, max(invoice_ts) AS last_purchase_date, count(DISTINCT invoice) AS frequency,
@@ -43,6 +42,8 @@ rfm_scored AS (
   SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score
   FROM rfm_scores
 )"""
+RFM_METRICS_CTE = f"""
+clean AS ({CLEAN_TRANSACTIONS_SQL}),{RFM_BODY_CTE}"""
 
 # Whole days since last purchase, distinct invoices and spend per customer.
 RFM_METRICS_SQL = f"""WITH {RFM_METRICS_CTE}

@@ -10,8 +10,7 @@ from keepwise.plans.cleaning import CLEAN_TRANSACTIONS_SQL, clean_lines
 from keepwise.sources import params as stored
 
 # Purchase summary per customer as SQL CTEs (named summary), with stored parameters.
-PURCHASE_SUMMARY_CTE = f"""
-clean AS ({CLEAN_TRANSACTIONS_SQL}),
+SUMMARY_BODY_CTE = """
 days AS (SELECT customer_id, CAST(invoice_ts AS DATE) AS day,
                 sum(CAST(total_price AS DECIMAL(38,10))) AS spend
          FROM clean GROUP BY 1, 2),
@@ -30,9 +29,11 @@ bg AS (SELECT max(value) FILTER (WHERE param = 'r') AS r, max(value) FILTER (WHE
 gg AS (SELECT max(value) FILTER (WHERE param = 'p') AS p, max(value) FILTER (WHERE param = 'q') AS q,
               max(value) FILTER (WHERE param = 'v') AS v
        FROM model_params WHERE model = 'gamma_gamma')"""
+PURCHASE_SUMMARY_CTE = f"""
+clean AS ({CLEAN_TRANSACTIONS_SQL}),{SUMMARY_BODY_CTE}"""
 
 
-def _expected_cte(horizons: str) -> str:
+def expected_cte(horizons: str) -> str:
     """E(t) for every customer and horizon, by the Euler-form series (CTE expected)."""
     return f"""
 horizons AS (SELECT unnest({horizons}) AS t),
@@ -92,11 +93,11 @@ SELECT customer_id,
 FROM summary, gg WHERE repeat_count > 0 AND avg_repeat_value > 0"""
 
 # Expected purchases in the next 90 days per customer.
-EXPECTED_PURCHASES_SQL = f"""WITH RECURSIVE {PURCHASE_SUMMARY_CTE}, {_expected_cte("[90.0]")}
+EXPECTED_PURCHASES_SQL = f"""WITH RECURSIVE {PURCHASE_SUMMARY_CTE}, {expected_cte("[90.0]")}
 SELECT customer_id, e AS expected_purchases FROM expected"""
 
 # Ten customers with the most expected purchases.
-TOP_EXPECTED_PURCHASERS_SQL = f"""WITH RECURSIVE {PURCHASE_SUMMARY_CTE}, {_expected_cte("[90.0]")}
+TOP_EXPECTED_PURCHASERS_SQL = f"""WITH RECURSIVE {PURCHASE_SUMMARY_CTE}, {expected_cte("[90.0]")}
 SELECT CAST(row_number() OVER (ORDER BY e DESC, customer_id) AS INTEGER) AS rank, customer_id,
        e AS expected_purchases
 FROM expected ORDER BY e DESC, customer_id LIMIT 10"""
@@ -106,7 +107,7 @@ EXPECTED_ORDER_VALUE_SQL = f"""WITH {PURCHASE_SUMMARY_CTE}
 SELECT customer_id, p * (v + repeat_count * avg_repeat_value) / (p * repeat_count + q - 1) AS expected_order_value
 FROM summary, gg WHERE repeat_count > 0"""
 
-_LTV_CTE = f"""{PURCHASE_SUMMARY_CTE}, {_expected_cte("[30.0, 60.0, 90.0]")},
+LTV_BODY_CTE = """
 ltv AS (
   SELECT e.customer_id,
          sum((p * (v + s.repeat_count * s.avg_repeat_value) / (p * s.repeat_count + q - 1))
@@ -118,6 +119,7 @@ ltv AS (
   WHERE s.repeat_count > 0
   GROUP BY e.customer_id
 )"""
+_LTV_CTE = f"""{PURCHASE_SUMMARY_CTE}, {expected_cte("[30.0, 60.0, 90.0]")},{LTV_BODY_CTE}"""
 
 # Three-month discounted lifetime value of returning customers.
 CUSTOMER_LTV_SQL = f"""WITH RECURSIVE {_LTV_CTE}

@@ -72,3 +72,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a step reads its input several times (quantile edges, ranks,
+    medians): later plans start from the checkpoint files in the shared
+    checkpoint folder instead of repeating the whole upstream job, and a lost
+    executor costs only a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
