@@ -282,11 +282,9 @@ cnames AS (
   FROM cranks),
 segmented AS (SELECT a.customer_id, a.cluster, n.segment FROM assigned a JOIN cnames n USING (cluster))"""
 
-_FEATURES_CTE = """
-feats AS (
-  SELECT m.customer_id, CAST(m.frequency AS DOUBLE) AS frequency, m.monetary,
-         coalesce(l.predicted_ltv, 0.0) AS predicted_ltv, m.churned
-  FROM rfm_metrics m LEFT JOIN ltv l USING (customer_id)),
+# Tree-ensemble and logistic scores of a CTE named feats
+# (customer_id, frequency, monetary, predicted_ltv, ...).
+TREE_SCORES_CTE = """
 base_margin AS (SELECT coalesce(max(value), 0.0) AS bm FROM model_params WHERE model = 'trees' AND param = 'base_margin'),
 nodes AS (SELECT DISTINCT * FROM tree_nodes),
 walk(customer_id, tree_id, node_id) AS (
@@ -323,6 +321,12 @@ logit_scores AS (
                                  + cl * (predicted_ltv - ml) / sl))) AS churn_probability
   FROM feats f, lp)"""
 
+_FEATURES_CTE = """
+feats AS (
+  SELECT m.customer_id, CAST(m.frequency AS DOUBLE) AS frequency, m.monetary,
+         coalesce(l.predicted_ltv, 0.0) AS predicted_ltv, m.churned
+  FROM rfm_metrics m LEFT JOIN ltv l USING (customer_id)),""" + TREE_SCORES_CTE
+
 MATRIX_CTE = f"""
 clean AS ({CLEAN_TRANSACTIONS_SQL}),{RFM_BODY_CTE},{SUMMARY_BODY_CTE}, {expected_cte("[30.0, 60.0, 90.0]")},
 {LTV_BODY_CTE},{_KMEANS_CTE},{_FEATURES_CTE},

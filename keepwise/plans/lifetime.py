@@ -9,7 +9,16 @@ from keepwise.operators import lifetime, rfm
 from keepwise.plans.cleaning import CLEAN_TRANSACTIONS_SQL, clean_lines
 from keepwise.sources import params as stored
 
-# Purchase summary per customer as SQL CTEs (named summary), with stored parameters.
+# Stored purchase-count (bg) and spend (gg) parameters as one-row CTEs.
+LIFETIME_PARAMS_CTE = """
+bg AS (SELECT max(value) FILTER (WHERE param = 'r') AS r, max(value) FILTER (WHERE param = 'alpha') AS alpha,
+              max(value) FILTER (WHERE param = 'a') AS a, max(value) FILTER (WHERE param = 'b') AS b
+       FROM model_params WHERE model = 'bgnbd'),
+gg AS (SELECT max(value) FILTER (WHERE param = 'p') AS p, max(value) FILTER (WHERE param = 'q') AS q,
+              max(value) FILTER (WHERE param = 'v') AS v
+       FROM model_params WHERE model = 'gamma_gamma')"""
+
+# Purchase summary per customer (CTE summary) over a CTE named clean, plus the parameters.
 SUMMARY_BODY_CTE = """
 days AS (SELECT customer_id, CAST(invoice_ts AS DATE) AS day,
                 sum(CAST(total_price AS DECIMAL(38,10))) AS spend
@@ -23,12 +32,7 @@ summary AS (
               ELSE 0.0 END AS avg_repeat_value
   FROM days, pend GROUP BY customer_id
 ),
-bg AS (SELECT max(value) FILTER (WHERE param = 'r') AS r, max(value) FILTER (WHERE param = 'alpha') AS alpha,
-              max(value) FILTER (WHERE param = 'a') AS a, max(value) FILTER (WHERE param = 'b') AS b
-       FROM model_params WHERE model = 'bgnbd'),
-gg AS (SELECT max(value) FILTER (WHERE param = 'p') AS p, max(value) FILTER (WHERE param = 'q') AS q,
-              max(value) FILTER (WHERE param = 'v') AS v
-       FROM model_params WHERE model = 'gamma_gamma')"""
+""" + LIFETIME_PARAMS_CTE
 PURCHASE_SUMMARY_CTE = f"""
 clean AS ({CLEAN_TRANSACTIONS_SQL}),{SUMMARY_BODY_CTE}"""
 
