@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -49,7 +50,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = checkpoint_dir(spark)
+        root = ensure_checkpoint_dir(spark)
         if root:
             root = root.rstrip("/") + "/keepwise-tables"
     if not root:
@@ -65,13 +66,21 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, failing loudly when the session has none."""
+    """Return the checkpoint folder named by the session.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; without
+    one this fails.  Only a local-mode session (one machine, where a local
+    folder is shared by every task) gets a fresh scratch folder of its own.
+    """
+    sc = spark.sparkContext
     current = checkpoint_dir(spark)
     if not current:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder every executor can reach")
+        current = tempfile.mkdtemp(prefix="keepwise-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return sc.getCheckpointDir() or current
 
 
 def materialize(df):
