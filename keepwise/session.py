@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,12 +85,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage with a table in the shared folder.
 
     Used where a step reads its input several times (quantile edges, ranks,
-    medians): later plans start from the checkpoint files in the shared
-    checkpoint folder instead of repeating the whole upstream job, and a lost
-    executor costs only a re-read, not a recomputation.
+    medians, iterative fits): later plans scan the written Parquet files in
+    the shared checkpoint folder instead of repeating the whole upstream job,
+    and a lost executor costs a re-read, not a recomputation.  Unlike an RDD
+    checkpoint, the rows are computed in a single pass and stored columnar.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/keepwise-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
