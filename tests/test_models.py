@@ -130,6 +130,36 @@ def test_smote_rows_lie_between_exact_neighbours(spark):
     assert again == sorted(tuple(r) for r in synth)
 
 
+def _brute_neighbours(rows, k):
+    out = set()
+    for i, a in enumerate(rows):
+        ranked = sorted((math.dist(a[1:], b[1:]), b[0]) for j, b in enumerate(rows) if j != i)
+        out |= {(a[0], nid, rank) for rank, (_, nid) in enumerate(ranked[:k], start=1)}
+    return out
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_neighbours_with_many_copies_match_brute_force(spark, exact):
+    rng = np.random.default_rng(3)
+    # made up for the test: one feature vector repeated by a third of the rows, a pair and a few near copies
+    rows = [(i, 4.0, 250.0, 80.0) for i in range(1, 31)]
+    rows += [(i, float(rng.integers(1, 9)), float(rng.uniform(200, 300)), float(rng.uniform(0, 200)))
+             for i in range(31, 85)]
+    rows += [(85, 4.0, 250.0, 80.5), (86, 3.0, 250.0, 80.0), (87, 2.0, 90.0, 1.0), (88, 2.0, 90.0, 1.0)]
+    rows += [(i, 1.0, 5000.0 + i, 0.0) for i in range(89, 92)]
+    df = spark.createDataFrame(rows, "customer_id long, frequency double, monetary double, predicted_ltv double")
+    got = models.minority_neighbours(df, k=5, exact=exact).collect()
+    pairs = {(r.id, r.nid, r.nrank) for r in got}
+    assert len(got) == len(pairs) == 5 * len(rows)
+    expected = _brute_neighbours(rows, 5)
+    copies = {r[0] for r in rows[:30]}
+    if exact:
+        assert pairs == expected
+    else:
+        # rows with more than k copies are always answered exactly
+        assert {p for p in pairs if p[0] in copies} == {p for p in expected if p[0] in copies}
+
+
 def test_logistic_matches_numpy_newton(spark):
     rng = np.random.default_rng(1)
     n = 300
