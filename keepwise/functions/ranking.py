@@ -47,18 +47,43 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column],
             .drop("_mid", "_pid", "_local", "_offset"))
 
 
+def global_running_total(df: DataFrame, order: Sequence[str | Column], weight: str,
+                         name: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Add the running total of ``weight`` in the given (unique) order, inclusive.
+
+    Rows are range-partitioned on the keys; a window inside each range
+    partition gives the partition's running total and one row per partition
+    supplies the offsets, as in :func:`global_row_number`.
+    """
+    keys = _order_columns(order)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *keys).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_run", F.sum(weight).over(within))
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per range partition: a size bound that does not grow with the data.
+    out = ranged.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, F.col("_offset") + F.col("_run")).drop("_pid", "_run", "_offset")
+
+
 def exact_quantiles(df: DataFrame, column: str,
                     probabilities: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position p·(n−1).
 
     Returns one row with a column ``q{i}`` per probability (null for an empty
-    input).  Equal values always fall in the same range partition, so their
-    order among themselves never changes a quantile, and no tie-break is
-    needed.  No task holds more than one range partition of the values.
+    input).  Equal values are first collapsed into (value, count) rows, with
+    the counting done map-side, so a value shared by a large share of the
+    rows (zero spend, one order) costs one row, not a hot partition.  The
+    distinct values are then ordered with a distributed running count, and
+    the value at rank L is the one whose count range covers L.
     """
     values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n = values.agg(F.count(F.lit(1)).alias("n"))
-    ranked = global_row_number(values, ["_v"], name="_rank")
+    counted = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    n = counted.agg(F.sum("_c").alias("n"))
+    ranked = global_running_total(counted, ["_v"], "_c", name="_upto")
     targets = []
     for i, p in enumerate(probabilities):
         pos = F.lit(float(p)) * (F.col("n") - F.lit(1))
@@ -71,8 +96,9 @@ def exact_quantiles(df: DataFrame, column: str,
         F.struct(F.lit("lo").alias("end"), F.col("lo").alias("_rank")),
         F.struct(F.lit("hi").alias("end"), F.col("hi").alias("_rank")))).alias("e")) \
         .select("i", "frac", "e.end", "e._rank")
-    # At most two rows per probability: a fixed, tiny broadcast side.
-    hits = ranked.join(F.broadcast(ends), "_rank")
+    # At most two rows per probability: a fixed, tiny broadcast side of a range join.
+    covers = (F.col("_rank") > F.col("_upto") - F.col("_c")) & (F.col("_rank") <= F.col("_upto"))
+    hits = ranked.join(F.broadcast(ends), covers)
     per_p = hits.groupBy("i").agg(
         F.first("frac").alias("frac"),
         F.max(F.when(F.col("end") == "lo", F.col("_v"))).alias("v_lo"),

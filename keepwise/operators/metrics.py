@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.functions.ranking import global_row_number
+from keepwise.functions.ranking import global_running_total
 
 
 def roc_auc(scored: DataFrame, label: str = "churned", score: str = "churn_probability",
-            key: str = "customer_id", by: str | None = None) -> DataFrame:
+            by: str | None = None) -> DataFrame:
     """Exact ROC AUC with half credit for tied scores (Mann-Whitney U).
 
-    Rows are ranked globally by (score, key) with distributed range
-    partitioning; each tie group's mean rank is its lowest rank plus half its
-    size minus one.  With ``by``, one AUC per group value.  NULL when a class
-    is empty.
+    Rows are first collapsed to one row per tied score (count and positives,
+    combined map-side, so a score shared by many rows is one row); a
+    distributed running count over the scores, range-partitioned, gives each
+    tie group its lowest rank, and its mean rank is that plus half its size
+    minus one.  With ``by``, one AUC per group value.  NULL when a class is
+    empty.
     """
     group = [by] if by else []
-    order = ([F.col(by)] if by else []) + [F.col(score), F.col(key)]
-    rows = scored.select(*group, label, score, key).where(F.col(score).isNotNull())
-    ranked = global_row_number(rows, order, name="_rank")
+    rows = scored.select(*group, label, score).where(F.col(score).isNotNull())
+    ties = rows.groupBy(*group, score).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_pos"))
+    order = ([F.col(by)] if by else []) + [F.col(score)]
+    ties = global_running_total(ties, order, "_n", name="_upto")
+    ties = ties.withColumn("_lo", F.col("_upto") - F.col("_n") + 1)
     if by:
-        start = ranked.groupBy(by).agg(F.min("_rank").alias("_start"))
-        ranked = ranked.join(F.broadcast(start), by)  # one row per group
-        ranked = ranked.withColumn("_rank", F.col("_rank") - F.col("_start") + 1)
-    ties = ranked.groupBy(*group, score).agg(
-        F.min("_rank").alias("_lo"), F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col(label).cast("long")).alias("_pos"))
+        start = ties.groupBy(by).agg(F.min("_lo").alias("_start"))
+        ties = ties.join(F.broadcast(start), by)  # one row per group
+        ties = ties.withColumn("_lo", F.col("_lo") - F.col("_start") + 1)
     mean_rank = F.col("_lo") + (F.col("_n") - F.lit(1)) / F.lit(2.0)
     totals = ties.groupBy(*group).agg(
         F.sum(F.col("_pos") * mean_rank).alias("_rank_sum"),
@@ -78,12 +80,11 @@ def classification_report(scored: DataFrame, label: str = "churned", prediction:
 
 
 def model_quality(scored: DataFrame, model: str, label: str = "churned",
-                  prediction: str = "predicted", score: str = "churn_probability",
-                  key: str = "customer_id") -> DataFrame:
+                  prediction: str = "predicted", score: str = "churn_probability") -> DataFrame:
     """One row: model, auc, accuracy, churn_recall, churn_precision."""
     c = confusion_counts(scored, label, prediction)
     tp, fp, fn, tn, n = (F.col(x) for x in ("tp", "fp", "fn", "tn", "n"))
-    auc = roc_auc(scored, label, score, key)
+    auc = roc_auc(scored, label, score)
     return auc.crossJoin(c).select(
         F.lit(model).alias("model"), "auc", _ratio(tp + tn, n).alias("accuracy"),
         _ratio(tp, tp + fn).alias("churn_recall"), _ratio(tp, tp + fp).alias("churn_precision"))

@@ -32,6 +32,21 @@ def test_exact_quantiles_match_numpy(spark):
     assert [got.q0, got.q1, got.q2] == pytest.approx(list(np.quantile(values, [0.2, 0.5, 0.8])))
 
 
+def test_exact_quantiles_with_a_dominant_value(spark):
+    rng = np.random.default_rng(5)
+    # made up for the test: a third of the values are exactly zero, plus one missing value
+    values = [0.0] * 400 + [float(v) for v in rng.uniform(1, 500, 800).round(2)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double").repartition(6)
+    probs = [0.0, 0.2, 1 / 3, 0.5, 0.8, 1.0]
+    got = exact_quantiles(df, "v", probs).first()
+    assert [got[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(values, probs)))
+
+
+def test_exact_quantiles_of_nothing_are_null(spark):
+    df = spark.createDataFrame([(None,)], "v double")
+    assert exact_quantiles(df, "v", [0.5]).first().q0 is None
+
+
 def test_bgnbd_fit_is_a_local_optimum(spark, sf_small):
     s = purchase_summary(spark, sf_small).cache()
     params, objective = fitting.fit_bgnbd(s, 0.5)
@@ -193,6 +208,23 @@ def test_auc_against_all_pairs(spark):
     assert got == pytest.approx(want)
 
 
+def test_auc_with_heavy_ties_and_groups(spark):
+    rng = np.random.default_rng(8)
+    # made up for the test: a third of the rows share one score, and two models are scored at once
+    rows = []
+    for model in ("a", "b"):
+        for i in range(300):
+            score = 0.5 if i % 3 == 0 else float(rng.integers(0, 20)) / 20
+            rows.append((model, i, int(rng.uniform() < 0.3 + 0.4 * score), score))
+    df = spark.createDataFrame(rows, "model string, customer_id long, churned int, churn_probability double")
+    got = {r.model: r.auc for r in metrics.roc_auc(df, by="model").collect()}
+    for model in ("a", "b"):
+        pos = [r[3] for r in rows if r[0] == model and r[2] == 1]
+        neg = [r[3] for r in rows if r[0] == model and r[2] == 0]
+        want = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (len(pos) * len(neg))
+        assert got[model] == pytest.approx(want)
+
+
 def test_shap_values_add_up_to_margin(spark, sf_small):
     from keepwise.plans import fixed
     shap = fixed.shap_values(spark, sf_small)
