@@ -146,12 +146,20 @@ def valid_line() -> Column:
     return has_customer() & positive_quantity() & positive_price() & product_code()
 
 
+def scan_filters() -> Column:
+    """Conditions on the stored columns that the rules imply, in a form the
+    Parquet reader can use to skip row groups: a price above zero and a
+    customer present."""
+    return (F.col("price") > 0) & F.col("customer_id").isNotNull()
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Raw invoice lines (current or older column names) to clean lines.
 
     One shuffle: the repeat removal, hashed on the whole line key, so no
     customer or country, however large, concentrates in one task.
     """
-    lines = coerce_columns(normalize_columns(raw)).where(valid_line())
+    lines = normalize_columns(raw)
+    lines = coerce_columns(lines.where(scan_filters())).where(valid_line())
     lines = drop_duplicate_lines(lines.select(*LINE_KEY))
     return add_line_total(parse_invoice_dates(lines)).select(*CLEAN_COLUMNS)
