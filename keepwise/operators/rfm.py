@@ -29,6 +29,19 @@ def customer_activity(lines: DataFrame) -> DataFrame:
         exact_sum("total_price").alias("monetary"))
 
 
+def invoice_totals(lines: DataFrame) -> DataFrame:
+    """One row per customer invoice and time, with its exact line total.
+
+    Every per-customer figure (recency, frequency, spend, purchase days, the
+    latest invoice time) depends on the lines only through these totals, so
+    jobs that need several of them read this much smaller table instead of
+    the lines.  The total stays a ten-place decimal, so sums over it equal
+    sums over the lines exactly.
+    """
+    return lines.groupBy("customer_id", "invoice", "invoice_ts").agg(
+        F.sum(F.col("total_price").cast("decimal(38,10)")).alias("total_price"))
+
+
 def latest_invoice_ts(lines: DataFrame) -> DataFrame:
     """One row, ``latest``: the latest invoice time over all lines."""
     return lines.agg(F.max("invoice_ts").alias("latest"))

@@ -46,9 +46,14 @@ def logistic_probability(lp: stored.LogisticParams) -> Column:
     return sigmoid(margin)
 
 
+def customer_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines collapsed to invoice totals, written once and reused by every per-customer step."""
+    return materialize(rfm.invoice_totals(clean_lines(spark, data_dir)))
+
+
 def customers_with_ltv(spark: SparkSession, data_dir: str, pm: dict) -> tuple[DataFrame, DataFrame]:
-    """(customer table with recency, frequency, monetary, last purchase and stored-model LTV, lines)."""
-    lines = clean_lines(spark, data_dir)
+    """(customer table with recency, frequency, monetary, last purchase and stored-model LTV, invoice totals)."""
+    lines = customer_invoices(spark, data_dir)
     cust = rfm.rfm_metrics(lines, keep_last=True)
     ltv = lifetime.customer_ltv(lifetime.purchase_summary(lines), stored.bgnbd(pm), stored.gamma_gamma(pm))
     return lifetime.attach_ltv(cust, ltv), lines

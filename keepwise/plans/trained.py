@@ -15,7 +15,7 @@ from keepwise.operators import decisions, lifetime, metrics, models, rfm, segmen
 from keepwise.operators.churn import label_churn
 from keepwise.plans.cleaning import clean_lines
 from keepwise.plans.fitted import fit_lifetime_models, fitted_ltv, lifetime_param_values
-from keepwise.plans.fixed import MATRIX_COLUMNS, customers_with_ltv, predicted_class
+from keepwise.plans.fixed import MATRIX_COLUMNS, customer_invoices, customers_with_ltv, predicted_class
 from keepwise.session import materialize, work_path
 from keepwise.sources import bundle as model_bundle_io
 from keepwise.sources import params as stored
@@ -141,7 +141,7 @@ def train_churn_models(cust: DataFrame):
 
 def churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of both churn models (fitted lifetime values as a feature)."""
-    lines = clean_lines(spark, data_dir)
+    lines = customer_invoices(spark, data_dir)
     summary = materialize(lifetime.purchase_summary(lines))
     bg, gg = fit_lifetime_models(summary)
     cust = rfm.rfm_metrics(lines, keep_last=True).join(fitted_ltv(summary, bg, gg).drop("repeat_count"), "customer_id")
@@ -164,7 +164,7 @@ def churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build(spark: SparkSession, data_dir: str, bundle_path: str, matrix_path: str) -> DataFrame:
     """Raw lines to the decision matrix and the model bundle, every model fitted here."""
-    lines = clean_lines(spark, data_dir)
+    lines = customer_invoices(spark, data_dir)
     cust = materialize(rfm.rfm_metrics(lines, keep_last=True))
     scored = rfm.rfm_scores(cust)
     named, centres = segment_customers(scored)
