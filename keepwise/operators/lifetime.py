@@ -75,22 +75,45 @@ def gamma_gamma_log_likelihood(x, m, p, q, v) -> Column:
             + px * F.log(x) - (px + q) * F.log(x * m + v))
 
 
+MIN_SERIES_TERMS = 60
+
+
 def series_terms(z: Column, tolerance: float = 1e-17, cap: int = 5000) -> Column:
     """Terms needed for a geometric tail below ``tolerance`` at ratio z (at least 60)."""
     needed = F.ceil(F.lit(math.log(tolerance)) / F.log(z)) + F.lit(20)
-    return F.least(F.greatest(needed, F.lit(60)), F.lit(cap)).cast("int")
+    return F.least(F.greatest(needed, F.lit(MIN_SERIES_TERMS)), F.lit(cap)).cast("int")
+
+
+def _series_ratio(A: Column, B: Column, C: Column, z: Column, j: Column | int) -> Column:
+    """t(j+1)/t(j) of the hypergeometric series."""
+    jd = j.cast("double") if isinstance(j, Column) else F.lit(float(j))
+    return (A + jd) * (B + jd) / ((C + jd) * (jd + F.lit(1.0))) * z
+
+
+def _hyp2f1_nested(A: Column, B: Column, C: Column, z: Column, terms: int) -> Column:
+    """The first ``terms`` terms as 1 + q0·(1 + q1·(1 + …)), a plain expression that runs in generated code."""
+    total = F.lit(1.0)
+    for j in range(terms - 2, -1, -1):
+        total = F.lit(1.0) + _series_ratio(A, B, C, z, j) * total
+    return total
 
 
 def _hyp2f1_adaptive(A: Column, B: Column, C: Column, z: Column) -> Column:
+    """₂F₁(A, B; C; z) summed to :func:`series_terms` terms.
+
+    Rows that need only the minimum number of terms (z well below 1, the
+    usual case) take the nested fixed-length form; the rest sum their longer
+    series with ``aggregate``.
+    """
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
 
     def step(acc, j):
-        jd = j.cast("double")
-        term = acc["term"] * (A + jd) * (B + jd) / ((C + jd) * (jd + F.lit(1.0))) * z
+        term = acc["term"] * _series_ratio(A, B, C, z, j)
         return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
     n = series_terms(z)
-    return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["total"])
+    long_series = F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["total"])
+    return F.when(n <= MIN_SERIES_TERMS, _hyp2f1_nested(A, B, C, z, MIN_SERIES_TERMS)).otherwise(long_series)
 
 
 def bgnbd_expected_purchases(x, t_x, T, t, params: BgNbdParams | None = None,

@@ -59,3 +59,18 @@ def test_purchase_summary_example(spark):
     got = {r.customer_id: r for r in lifetime.purchase_summary(lines).collect()}
     assert (got[1].repeat_count, got[1].last_purchase_age, got[1].customer_age, got[1].avg_repeat_value) == (2, 30, 50, 30.0)
     assert (got[2].repeat_count, got[2].avg_repeat_value) == (0, 0.0)
+
+
+def test_hypergeometric_series_matches_a_plain_sum_near_and_far_from_one(spark):
+    import math
+    rows = [(0.7, -0.4, 3.5, z) for z in (0.001, 0.1, 0.4, 0.45, 0.6, 0.9, 0.99)]
+    df = spark.createDataFrame(rows, "A double, B double, C double, z double")
+    got = df.select("z", lifetime._hyp2f1_adaptive(F.col("A"), F.col("B"), F.col("C"), F.col("z")).alias("f"),
+                    lifetime.series_terms(F.col("z")).alias("n")).collect()
+    for r in got:
+        term, total = 1.0, 1.0
+        for j in range(r.n - 1):
+            term *= (0.7 + j) * (-0.4 + j) / ((3.5 + j) * (j + 1)) * r.z
+            total += term
+        assert r.f == pytest.approx(total, rel=1e-12), r
+        assert r.n >= lifetime.MIN_SERIES_TERMS and math.isfinite(r.f)
