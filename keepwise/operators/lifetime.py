@@ -84,27 +84,14 @@ def series_terms(z: Column, tolerance: float = 1e-17, cap: int = 5000) -> Column
     return F.least(F.greatest(needed, F.lit(MIN_SERIES_TERMS)), F.lit(cap)).cast("int")
 
 
-def _series_ratio(A: Column, B: Column, C: Column, z: Column, j: Column | int) -> Column:
+def _series_ratio(A: Column, B: Column, C: Column, z: Column, j: Column) -> Column:
     """t(j+1)/t(j) of the hypergeometric series."""
-    jd = j.cast("double") if isinstance(j, Column) else F.lit(float(j))
+    jd = j.cast("double")
     return (A + jd) * (B + jd) / ((C + jd) * (jd + F.lit(1.0))) * z
 
 
-def _hyp2f1_nested(A: Column, B: Column, C: Column, z: Column, terms: int) -> Column:
-    """The first ``terms`` terms as 1 + q0·(1 + q1·(1 + …)), a plain expression that runs in generated code."""
-    total = F.lit(1.0)
-    for j in range(terms - 2, -1, -1):
-        total = F.lit(1.0) + _series_ratio(A, B, C, z, j) * total
-    return total
-
-
 def _hyp2f1_adaptive(A: Column, B: Column, C: Column, z: Column) -> Column:
-    """₂F₁(A, B; C; z) summed to :func:`series_terms` terms.
-
-    Rows that need only the minimum number of terms (z well below 1, the
-    usual case) take the nested fixed-length form; the rest sum their longer
-    series with ``aggregate``.
-    """
+    """₂F₁(A, B; C; z) summed to :func:`series_terms` terms with ``aggregate``."""
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
 
     def step(acc, j):
@@ -112,8 +99,62 @@ def _hyp2f1_adaptive(A: Column, B: Column, C: Column, z: Column) -> Column:
         return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
     n = series_terms(z)
-    long_series = F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["total"])
-    return F.when(n <= MIN_SERIES_TERMS, _hyp2f1_nested(A, B, C, z, MIN_SERIES_TERMS)).otherwise(long_series)
+    return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["total"])
+
+
+def _num(v: float) -> str:
+    """A Python float as a Spark SQL double literal."""
+    return f"{float(v)!r}D"
+
+
+def hyp2f1_sql(A: float, B: float, c: str, z: str, tolerance: float = 1e-17, cap: int = 5000) -> str:
+    """SQL text of ₂F₁(A, B; c; z) for constant A, B and SQL expressions c, z.
+
+    Rows that need only the minimum number of terms (z well below 1, the
+    usual case) evaluate the fixed-length sum nested as 1 + q0·(1 + q1·(…)),
+    a plain arithmetic expression that runs in generated code; the rest sum
+    their longer series with ``aggregate``.  Same term count as
+    :func:`series_terms`.
+    """
+    n = (f"CAST(least(greatest(ceil({_num(math.log(tolerance))} / ln({z})) + 20, {MIN_SERIES_TERMS}), {cap}) "
+         f"AS INT)")
+
+    def ratio(j: str) -> str:
+        return f"({_num(A)} + {j}) * ({_num(B)} + {j}) / (({c} + {j}) * ({j} + 1.0D)) * {z}"
+
+    nested = "1.0D"
+    for j in range(MIN_SERIES_TERMS - 2, -1, -1):
+        nested = f"(1.0D + {ratio(_num(j))} * {nested})"
+    step = ratio("CAST(j AS DOUBLE)")
+    long_series = (f"aggregate(sequence(0, {n} - 1), named_struct('term', 1.0D, 'total', 1.0D), "
+                   f"(acc, j) -> named_struct('term', acc.term * {step}, 'total', acc.total + acc.term * {step}), "
+                   f"acc -> acc.total)")
+    return f"CASE WHEN {n} <= {MIN_SERIES_TERMS} THEN {nested} ELSE {long_series} END"
+
+
+def expected_purchases_sql(x: str, t_x: str, T: str, t: float, params: BgNbdParams) -> str:
+    """SQL text of :func:`bgnbd_expected_purchases` over double columns named x, t_x, T."""
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    z = f"({_num(t)} / ({_num(alpha)} + {T} + {_num(t)}))"
+    c = f"({_num(a + b - 1.0)} + {x})"
+    series = hyp2f1_sql(a + b - 1.0 - r, a - 1.0, c, z)
+    numerator = f"({c} / {_num(a - 1.0)}) * (1.0D - pow(1.0D - {z}, {_num(a - 1.0)}) * {series})"
+    odds = f"{_num(a)} / ({_num(b - 1.0)} + {x}) * pow(({_num(alpha)} + {T}) / ({_num(alpha)} + {t_x}), {_num(r)} + {x})"
+    return f"({numerator}) / (1.0D + CASE WHEN {x} > 0 THEN {odds} ELSE 0.0D END)"
+
+
+def with_expected_purchases(df: DataFrame, x: str, t_x: str, T: str, horizons: dict[str, float],
+                            params: BgNbdParams) -> DataFrame:
+    """Adds one column of expected purchases per named horizon (days).
+
+    The inputs are staged as double columns and each horizon is one SQL
+    expression, so even the long fixed-length series costs one call to build.
+    """
+    staged = df.withColumns({"_ep_x": F.col(x).cast("double"), "_ep_tx": F.col(t_x).cast("double"),
+                             "_ep_T": F.col(T).cast("double")})
+    staged = staged.withColumns({name: F.expr(expected_purchases_sql("_ep_x", "_ep_tx", "_ep_T", t, params))
+                                 for name, t in horizons.items()})
+    return staged.drop("_ep_x", "_ep_tx", "_ep_T")
 
 
 def bgnbd_expected_purchases(x, t_x, T, t, params: BgNbdParams | None = None,
@@ -165,10 +206,9 @@ def with_discounted_ltv(df: DataFrame, x: str, t_x: str, T: str, m: str, bg: BgN
     Each monthly E(30i) is its own column, so every series is built and
     evaluated once and the final sum only combines plain columns.
     """
-    xc, txc, Tc = (F.col(c).cast("double") for c in (x, t_x, T))
-    staged = df.withColumn("_order_value", expected_order_value(xc, F.col(m), gg))
-    for i in range(1, months + 1):
-        staged = staged.withColumn(f"_e{i}", bgnbd_expected_purchases(xc, txc, Tc, float(MONTH_DAYS * i), bg))
+    staged = df.withColumn("_order_value", expected_order_value(F.col(x).cast("double"), F.col(m), gg))
+    staged = with_expected_purchases(staged, x, t_x, T, {f"_e{i}": float(MONTH_DAYS * i) for i in range(1, months + 1)},
+                                     bg)
     total = F.lit(0.0)
     for i in range(1, months + 1):
         previous = F.col(f"_e{i - 1}") if i > 1 else F.lit(0.0)

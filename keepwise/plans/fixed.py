@@ -154,7 +154,7 @@ def decision_matrix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-column matrix as a lazy plan, under the stored models."""
     pm = stored.load_param_map(spark, data_dir)
     cust, lines = customers_with_ltv(spark, data_dir, pm)
-    scored = rfm.rfm_scores(cust)  # materializes the customer table once
+    scored = materialize(rfm.rfm_scores(cust))  # read by the z-scores, the cluster means and the rows
     clustered = segments.assign_clusters(scored, stored.kmeans_centres(pm))
     named = segments.label_segments(clustered)
     labelled = label_churn(named, rfm.latest_invoice_ts(lines))

@@ -172,9 +172,9 @@ def gamma_gamma_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_purchases_frame(s: DataFrame, bg: stored.BgNbdParams, days: int = 90) -> DataFrame:
-    return s.select("customer_id", lifetime.bgnbd_expected_purchases(
-        F.col("repeat_count").cast("double"), F.col("last_purchase_age").cast("double"),
-        F.col("customer_age").cast("double"), float(days), bg).alias("expected_purchases"))
+    return lifetime.with_expected_purchases(s, "repeat_count", "last_purchase_age", "customer_age",
+                                            {"expected_purchases": float(days)}, bg).select(
+        "customer_id", "expected_purchases")
 
 
 def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_customers(scored: DataFrame, n_init: int = 10, seed: int = SEED) -> tuple[DataFrame, list]:
     """Adds cluster (fitted K-Means on z-scores) and segment; returns the centres too."""
+    scored = materialize(scored)  # read by the fit, the cluster means and the rows
     z = materialize(segments.rfm_z_scores(scored))
     model, vec, _ = models.kmeans_starts(z, 4, n_init, seed)
     assigned = model.transform(vec).select("customer_id", F.col("cluster").cast("int").alias("cluster"))

@@ -66,8 +66,10 @@ def test_hypergeometric_series_matches_a_plain_sum_near_and_far_from_one(spark):
     rows = [(0.7, -0.4, 3.5, z) for z in (0.001, 0.1, 0.4, 0.45, 0.6, 0.9, 0.99)]
     df = spark.createDataFrame(rows, "A double, B double, C double, z double")
     got = df.select("z", lifetime._hyp2f1_adaptive(F.col("A"), F.col("B"), F.col("C"), F.col("z")).alias("f"),
+                    F.expr(lifetime.hyp2f1_sql(0.7, -0.4, "C", "z")).alias("g"),
                     lifetime.series_terms(F.col("z")).alias("n")).collect()
     for r in got:
+        assert r.g == pytest.approx(r.f, rel=1e-12), r
         term, total = 1.0, 1.0
         for j in range(r.n - 1):
             term *= (0.7 + j) * (-0.4 + j) / ((3.5 + j) * (j + 1)) * r.z
