@@ -99,9 +99,9 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-quintile spenders (m_score 5) who have churned; no model needed."""
-    lines = clean_lines(spark, data_dir)
-    cust = rfm.rfm_metrics(lines, keep_last=True)
-    scored = rfm.rfm_scores(cust)
-    labelled = churn.label_churn(scored, rfm.latest_invoice_ts(lines))
+    scored = rfm.rfm_scores(customer_metrics(spark, data_dir))
+    # The latest line of all is the latest of the customers' last purchases: no second pass over the lines.
+    latest = scored.agg(F.max("last_purchase_date").alias("latest"))
+    labelled = churn.label_churn(scored, latest)
     return (labelled.where((F.col("m_score") == 5) & (F.col("churned") == 1))
             .select("customer_id", "monetary", "recency_days", "last_purchase_date"))
