@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.operators.rfm import customer_activity, latest_invoice_ts, whole_days
+from keepwise.operators.rfm import customer_activity, whole_days
 
 CHURN_DAYS = 90
 
@@ -21,7 +21,10 @@ def label_churn(cust: DataFrame, latest: DataFrame, days: int = CHURN_DAYS) -> D
 def churn_labels(lines: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """customer_id, last_purchase_date, churned."""
     last = lines.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_purchase_date"))
-    return label_churn(last, latest_invoice_ts(lines), days).select(
+    # The latest purchase of all is the latest of the customers' last purchases; the per-customer
+    # shuffle is shared, so the lines are read once.
+    latest = last.agg(F.max("last_purchase_date").alias("latest"))
+    return label_churn(last, latest, days).select(
         "customer_id", "last_purchase_date", "churned")
 
 
