@@ -7,6 +7,10 @@ partition, and a per-partition count (one row per partition) supplies the
 offsets.  Every step is distributed; only the partition counts, bounded by the
 number of partitions, are combined in one place.
 
+The partitioned rows are stored before anything is derived from them: range
+boundaries come from a sample, and two plans over the same rows may draw
+different ones, so offsets and rows must come from one stored copy.
+
 The ordering keys must be unique (add the table key as a final tie-break), so
 that a recomputed partition reproduces the same order.
 """
@@ -18,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepwise.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -35,9 +41,9 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column],
     ranged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = (ranged
-              .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    ranged = materialize(ranged
+                         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+                         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -58,7 +64,7 @@ def global_running_total(df: DataFrame, order: Sequence[str | Column], weight: s
     keys = _order_columns(order)
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(partitions, *keys).withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_run", F.sum(weight).over(within))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_n"))

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from keepwise.functions.numeric import sigmoid
 
-MAX_NODES = 100_000  # expression size guard; a model, not data
-
 
 @dataclass(frozen=True)
 class Node:
@@ -42,8 +40,6 @@ class TreeEnsemble:
     """A fixed set of trees plus a base margin (log-odds)."""
 
     def __init__(self, rows: Sequence[Mapping], base_margin: float = 0.0):
-        if len(rows) > MAX_NODES:
-            raise ValueError("tree ensemble too large to compile")
         trees: dict[int, dict[int, Node]] = {}
         for r in rows:
             trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
@@ -76,11 +72,15 @@ class TreeEnsemble:
             if isinstance(yes, float) and isinstance(no, float):
                 return (cy * yes + cn * no) / (cy + cn)
             return (F.lit(cy) * _lit(yes) + F.lit(cn) * _lit(no)) / F.lit(cy + cn)
-        missing = self._walk(nodes, node.missing_id, values, known)
         v = values[node.feature].cast("double")
-        return (F.when(v.isNull(), _lit(missing))
-                .when(v < F.lit(node.threshold), _lit(yes))
-                .otherwise(_lit(no)))
+        below = v < F.lit(node.threshold)
+        # A missing value nearly always takes one of the two branches, so neither is spelled out twice.
+        if node.missing_id == node.no_id:
+            return F.when(below, _lit(yes)).otherwise(_lit(no))
+        if node.missing_id == node.yes_id:
+            return F.when(v.isNull() | below, _lit(yes)).otherwise(_lit(no))
+        missing = self._walk(nodes, node.missing_id, values, known)
+        return F.when(v.isNull(), _lit(missing)).when(below, _lit(yes)).otherwise(_lit(no))
 
     def margin(self, values: Mapping[str, Column], known: set[str] | None = None) -> Column:
         """base_margin + Σ trees; ``known`` restricts the followed splits (for SHAP)."""

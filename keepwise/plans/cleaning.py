@@ -88,8 +88,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw lines with their declared schema, clean them and replace
     the stored clean line table; returns the stored table."""
-    path = work_path(spark, "clean_transactions")
-    return sinks.write_and_reload(clean_lines(spark, data_dir), path)
+    path = work_path(spark, "clean_transactions", data_dir)
+    return sinks.publish(clean_lines(spark, data_dir), path)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +106,5 @@ def combine_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = cleaning.normalize_columns(tables.read_archive_lines(spark, data_dir))
     current = tables.read_invoice_lines(spark, data_dir).drop("loaded_at")
     both = current.unionByName(archive.select(*current.columns))
-    path = work_path(spark, "combined_clean_transactions")
-    return sinks.write_and_reload(cleaning.clean_transactions(both), path)
+    path = work_path(spark, "combined_clean_transactions", data_dir)
+    return sinks.publish(cleaning.clean_transactions(both), path)

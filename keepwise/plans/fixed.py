@@ -3,8 +3,6 @@ decision matrix with everything the dashboard reads from it."""
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,6 +148,11 @@ def explain_importance(values: DataFrame) -> DataFrame:
     return means.select("feature", "mean_abs_shap", F.row_number().over(order).cast("int").alias("rank"))
 
 
+MATRIX_TABLE = "decision_matrix_fixed"
+SEGMENT_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
+                   "rfm_score", "cluster", "segment")
+
+
 def decision_matrix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-column matrix as a lazy plan, under the stored models."""
     pm = stored.load_param_map(spark, data_dir)
@@ -164,16 +167,35 @@ def decision_matrix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return acted.select(*MATRIX_COLUMNS)
 
 
-def _table_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return work_path(spark, f"{name}_{tag}")
-
-
 def decision_matrix_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix, replace the stored copy and return the stored rows."""
-    path = _table_path(spark, "decision_matrix", data_dir)
-    sinks.write_decision_matrix(decision_matrix_plan(spark, data_dir), path)
-    return sinks.read_decision_matrix(spark, path)
+    return sinks.publish(decision_matrix_plan(spark, data_dir), work_path(spark, MATRIX_TABLE, data_dir))
+
+
+def stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix as last stored for this data folder, built first if there is none."""
+    try:
+        path = sinks.current_version(spark, work_path(spark, MATRIX_TABLE, data_dir))
+        return sinks.read_decision_matrix(spark, path)
+    except sinks.NotReadyError:
+        return decision_matrix_fixed(spark, data_dir)
+
+
+def rfm_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every customer's RFM scores with the segment of the nearest stored centre, and return the stored rows."""
+    matrix = decision_matrix_plan(spark, data_dir)
+    return sinks.publish(matrix.select(*SEGMENT_COLUMNS), work_path(spark, "rfm_segment_table", data_dir))
+
+
+def write_decision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the matrix as CSV and as Parquet and return both copies as read back, told apart by ``format``."""
+    matrix = decision_matrix_fixed(spark, data_dir)
+    path = work_path(spark, "decision_matrix_export", data_dir)
+    copies = []
+    for fmt in ("csv", "parquet"):
+        sinks.write_decision_matrix(matrix, f"{path}/{fmt}", fmt)
+        copies.append(sinks.read_decision_matrix(spark, f"{path}/{fmt}", fmt).select(F.lit(fmt).alias("format"), "*"))
+    return copies[0].unionByName(copies[1])
 
 
 def value_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:

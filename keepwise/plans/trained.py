@@ -11,15 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepwise.operators import decisions, lifetime, metrics, models, rfm, segments
+from keepwise.operators import decisions, lifetime, metrics, models, requests, rfm, segments
 from keepwise.operators.churn import label_churn
+from keepwise.operators.trees import TreeEnsemble
 from keepwise.plans.cleaning import clean_lines
 from keepwise.plans.fitted import fit_lifetime_models, fitted_ltv, lifetime_param_values
 from keepwise.plans.fixed import MATRIX_COLUMNS, customer_invoices, customers_with_ltv, predicted_class
+from keepwise.plans.requests import score_frame
 from keepwise.session import materialize, work_path
 from keepwise.sources import bundle as model_bundle_io
 from keepwise.sources import params as stored
-from keepwise.sources import sinks, schemas
+from keepwise.sources import schemas, sinks, tables
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -58,9 +60,7 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     named, _ = segment_customers(scored)
     out = named.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                        "rfm_score", "cluster", "segment")
-    path = work_path(spark, "rfm_segments")
-    sinks.write_rfm_segments(out, path)
-    return spark.read.parquet(path)
+    return sinks.publish(out, work_path(spark, "rfm_segments", data_dir))
 
 
 def _labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
     logit_q = _quality(test.withColumn("churn_probability", models.logistic_probability_column(logit, stats)))
     trees_q = _quality(materialize(models.gbt_probability(gbt, test)))
     cv = cross_validated_auc(cust).agg(F.avg("auc").alias("cv_auc"))
-    path = work_path(spark, "churn_models")
+    path = work_path(spark, "churn_models", data_dir)
     logit.write().overwrite().save(os.path.join(path, "logistic"))
     gbt.write().overwrite().save(os.path.join(path, "boosted_trees"))
     rows = (logit_q.crossJoin(cv).select(F.lit("logistic").alias("model"), F.col("auc").alias("test_auc"),
@@ -178,7 +178,7 @@ def build(spark: SparkSession, data_dir: str, bundle_path: str, matrix_path: str
     probs = materialize(models.gbt_probability(gbt, labelled))
     median = decisions.ltv_median(probs)
     matrix = decisions.recommend_actions(probs, median).select(*MATRIX_COLUMNS)
-    sinks.write_decision_matrix(matrix, matrix_path)
+    stored_rows = sinks.publish(matrix, matrix_path)
     median_value = float(median.first()["_median"] or 0.0)
     values = lifetime_param_values(bg, gg)
     coef = logit.coefficients.toArray()
@@ -194,16 +194,43 @@ def build(spark: SparkSession, data_dir: str, bundle_path: str, matrix_path: str
     values[("decision", "ltv_median")] = median_value
     model_bundle_io.save(spark, bundle_path, values, models.gbt_tree_rows(gbt),
                          {"logistic": logit, "boosted_trees": gbt})
-    return sinks.read_decision_matrix(spark, matrix_path)
+    return stored_rows
 
 
 def build_decision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: the decision matrix of every customer plus the saved model bundle."""
-    return build(spark, data_dir, work_path(spark, "model_bundle"), work_path(spark, "decision_matrix"))
+    return build(spark, data_dir, work_path(spark, "model_bundle", data_dir), work_path(spark, "decision_matrix", data_dir))
 
 
 def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the bundle, load it back and report each artefact."""
-    path = work_path(spark, "model_bundle")
-    build(spark, data_dir, path, work_path(spark, "decision_matrix"))
+    path = work_path(spark, "model_bundle", data_dir)
+    build(spark, data_dir, path, work_path(spark, "decision_matrix", data_dir))
     return model_bundle_io.report_frame(spark, model_bundle_io.load(spark, path))
+
+
+def score_from_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the bundle, load it back and score new-customer requests with what was loaded."""
+    path = work_path(spark, "model_bundle", data_dir)
+    build(spark, data_dir, path, work_path(spark, "decision_matrix", data_dir))
+    return score_with_bundle(requests.distinct_requests(tables.read_scoring_requests(spark, data_dir)),
+                             model_bundle_io.load(spark, path))
+
+
+def score_with_bundle(req: DataFrame, bundle: model_bundle_io.Bundle) -> DataFrame:
+    """Score requests with loaded models; without lifetime parameters by the heuristic value.
+
+    Raises :class:`~keepwise.sources.sinks.NotReadyError`, naming what failed
+    to load, when the churn trees are missing.
+    """
+    if not bundle.ready:
+        raise sinks.NotReadyError("; ".join(f"{name}: {detail}" for name, status, detail in bundle.report
+                                            if status != "ok"))
+    have = {name for name, status, _ in bundle.report if status == "ok"}
+    values, median = bundle.params, stored.ltv_median(bundle.params)
+    scored = score_frame(req, stored.bgnbd(values) if "bgnbd" in have else None,
+                         stored.gamma_gamma(values) if "gamma_gamma" in have else None,
+                         TreeEnsemble(bundle.tree_rows, stored.base_margin(values)), median, digits=None)
+    return scored.select("request_id", "error", "frequency", "monetary", "predicted_ltv", "churn_probability",
+                         F.when(F.col("error").isNull(), F.lit(median)).alias("ltv_median"), "action_code",
+                         "action_label")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import hashlib
 import os
+import posixpath
 import tempfile
 import uuid
 
@@ -47,13 +50,13 @@ def work_root(spark: SparkSession) -> str:
 
     ``keepwise.output.dir`` wins when set; otherwise the tables go next to the
     checkpoints in ``spark.checkpoint.dir``, which on a cluster is a shared
-    file system every executor can reach.
+    file system every executor can reach.  The folder that Spark adds there for
+    each session is left out, so a later session finds tables and stream
+    progress again.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = ensure_checkpoint_dir(spark)
-        if root:
-            root = root.rstrip("/") + "/keepwise-tables"
+        root = posixpath.dirname(ensure_checkpoint_dir(spark).rstrip("/")) + "/keepwise-tables"
     if not root:
         raise RuntimeError(
             "No shared folder for job output: set spark.checkpoint.dir "
@@ -61,9 +64,10 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """Path of a named job table under :func:`work_root`."""
-    return os.path.join(work_root(spark), name)
+def work_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Path of a named job table under :func:`work_root`; each data folder has its own."""
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return posixpath.join(work_root(spark), f"{name}_{hashlib.sha1(where.encode()).hexdigest()[:10]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -97,4 +101,19 @@ def materialize(df):
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/keepwise-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a table that :func:`materialize` made when this program ends."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def delete() -> None:
+        try:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+        except Exception:  # the session's process may be gone already
+            return
+
+    atexit.register(delete)

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from keepwise.sources import tables
 
-MAX_PARAM_ROWS = 10_000  # a parameter table larger than this is not a model
-
 
 @dataclass(frozen=True)
 class BgNbdParams:
@@ -40,17 +38,9 @@ class LogisticParams:
     std: dict
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_PARAM_ROWS + 1).collect()
-    if len(rows) > MAX_PARAM_ROWS:
-        raise ValueError(f"{what} has more than {MAX_PARAM_ROWS} rows; it is not a model table")
-    return rows
-
-
 def param_map(params: DataFrame) -> dict[tuple[str, str], float]:
     """(model, param) → value, repeated copies collapsed."""
-    rows = _bounded_collect(params.select("model", "param", "value").dropDuplicates(["model", "param"]),
-                            "model_params")
+    rows = params.select("model", "param", "value").dropDuplicates(["model", "param"]).collect()
     return {(r["model"], r["param"]): float(r["value"]) for r in rows}
 
 
@@ -93,7 +83,7 @@ def ltv_median(pm: dict) -> float:
 
 def load_tree_rows(spark: SparkSession, data_dir: str) -> list[dict]:
     nodes = tables.read_tree_nodes(spark, data_dir).dropDuplicates(["tree_id", "node_id"])
-    return [r.asDict() for r in _bounded_collect(nodes, "tree_nodes")]
+    return [r.asDict() for r in nodes.collect()]
 
 
 def params_frame(spark: SparkSession, values: dict[tuple[str, str], float]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepwise.sources import schemas
@@ -25,14 +28,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"unsupported format: {fmt}")
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write a job table as Parquet and return the stored copy.
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the current version of the job table at ``path`` and return the stored copy.
 
-    Reading back cuts the lineage: later steps start from the written files,
-    not from a recomputation of the whole job.
+    Each call writes a version folder of its own and then points
+    ``path/current`` to it, so results read from earlier versions stay valid.
     """
-    write_table(df, path, "parquet")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, version = df.sparkSession, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    write_table(df, f"{path}/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{path}/current")
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the version that :func:`publish` stored last; :class:`NotReadyError` if there is none."""
+    try:
+        return f"{path}/{spark.read.text(f'{path}/current').first()[0]}"
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise NotReadyError(f"no stored table at {path}") from exc
+        raise
 
 
 def write_clean_transactions(lines: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -7,9 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keepwise.functions.ranking import exact_quantiles, global_row_number
+from keepwise.functions.ranking import exact_quantiles, global_row_number, global_running_total
 from keepwise.operators import fitting, metrics, models, segments
 from keepwise.operators.trees import TreeEnsemble
 from keepwise.plans import fitted, trained
@@ -275,3 +276,16 @@ def test_segment_names_use_average_ranks(spark):
     names = {r.cluster: r.segment for r in segments.segment_names(means).collect()}
     assert names[2] == "Champions" and names[1] == "Hibernating"
     assert {names[0], names[3]} == {"Loyal Customers", "At Risk"} and names[0] == "Loyal Customers"
+
+
+def test_ranks_and_totals_beyond_the_range_sample(spark):
+    """Row numbers and running totals equal a plain window on a table larger than Spark samples, extra columns included."""
+    df = spark.range(0, 400_000, 1, 16).select(
+        F.xxhash64("id").alias("key"), "id", (F.col("id") % 7).alias("weight"), F.lit("x").alias("extra"))
+    order = Window.orderBy("key")
+    want = df.select("id", F.row_number().over(order).alias("n"), F.sum("weight").over(order).alias("total"))
+    ranked = global_row_number(df, ["key"], "got", partitions=16)
+    assert ranked.select("id", "got").join(want, "id").where("got <> n").count() == 0
+    totals = global_running_total(df, ["key"], "weight", "got", partitions=16)
+    assert totals.select("id", "got").join(want, "id").where("got <> total").count() == 0
+    assert totals.count() == 400_000
