@@ -20,7 +20,7 @@ _INK = r"[\S\x1c-\x1f]"
 _BLANK = r"[^\S\x1c-\x1f]"
 PIECES = re.compile(rf" ?{_INK}+|\n(?={_INK})|{_BLANK}+(?= {_INK})|{_BLANK}+{_INK}*")
 
-MAX_KEPT = 400_000
+MAX_KEPT = 1_200_000
 """Pieces whose ids a worker keeps; beyond this it starts afresh, which costs time but changes no result."""
 
 _encoders: dict[tuple[str, str], PieceEncoder] = {}
@@ -37,11 +37,14 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.convert = convert
-        self.known: dict[str, object] = {}
+        self.known: dict[str | bytes, object] = {}
+        # Where blanks leave no trace, texts are cut at every ASCII blank, which is faster and repeats pieces more.
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" \n", "a b", " a", "b")]
+        self.drops_blanks = not ids[0] and ids[1] == ids[2] + ids[3]
 
     def encode(self, text: str | None) -> Iterable:
         """The converted ids of each piece of ``text``, in order."""
-        pieces = PIECES.findall(text or "")
+        pieces = (text or "").encode().split() if self.drops_blanks else PIECES.findall(text or "")
         known = self.known
         try:
             return list(map(known.__getitem__, pieces))
@@ -51,7 +54,8 @@ class PieceEncoder:
         if len(known) + len(new) > MAX_KEPT:
             known.clear()
             new = list(dict.fromkeys(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        texts = [p.decode() for p in new] if self.drops_blanks else new
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             known[piece] = self.convert(found.ids)
         return list(map(known.__getitem__, pieces))
 
