@@ -24,16 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.llm.columns import store
+from keepwise.llm.columns import slices, store
 
 VOCABULARY = 200_000
 """Most frequent words that the pairs tell apart, which bounds what is broadcast."""
-SLICE_TOKENS = 2_000_000
-BUCKET_TOKENS = 4_000_000
+SLICE_TOKENS = 1_000_000
+BUCKET_TOKENS = 2_000_000
 """Tokens that a task gathers before it sends them on, and that a bucket of pairs holds, about."""
 DISCOUNTED = 5
 """Pairs seen more often than this keep their whole count."""
 END = ""
+_NO_ID = -(1 << 63)  # stands in for a missing id, as packed arrays hold no nulls
 _SPREAD = 16  # buckets over which the pairs of one history are spread
 
 
@@ -121,10 +122,10 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def fit_katz(texts: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> KatzModel:
+def fit_katz(texts: DataFrame, text: str = "text", vocabulary: int = VOCABULARY) -> KatzModel:
     """Learn from all rows of ``texts``; a null text is empty, and no rows leave every word equally new."""
     spark = texts.sparkSession
-    rows = texts.select(F.col(doc_id).cast("long"), F.col(text))
+    rows = texts.select(F.lit(0).cast("long"), F.col(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -132,7 +133,7 @@ def fit_katz(texts: DataFrame, doc_id: str = "doc_id", text: str = "text", vocab
             for value in batch.column(1).to_pylist():
                 counts.update(words(value))
                 counts[b""] += 1
-                if len(counts) > 500_000:
+                if len(counts) > 250_000:
                     yield counted(counts)
                     counts.clear()
         yield counted(counts)
@@ -232,16 +233,16 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
 
     ``n_tokens`` counts words and one end; ``n_known`` those seen in training;
     ``base_score`` is the text's log10 probability by add-half word counts, and
-    ``score`` by the model.  A null text is empty.  Rows that share an id are
-    scored as one document of all their texts.
+    ``score`` by the model.  A null text is empty.  Rows that share an id, or
+    have none, are scored as one document of all their texts.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col(text))
     known, shares, buckets = model.vocabulary, model.shares, model.buckets
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_symbol = known.value.base(known.value.counts)
         seen = known.value.counts > 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, [1], 2 << 20)):
             made = []
             for value in batch.column(1).to_pylist():
                 listed = words(value)
@@ -298,4 +299,6 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
         .union(rare.select("doc_id", zero, F.when(seen > 0, F.col("n")).otherwise(0), F.col("n") * base,
                            F.col("n") * within)) \
         .union(paired.select("doc_id", zero, zero, none, "score"))
-    return parts.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return parts.groupBy("doc_id").agg(*sums) \
+        .withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
