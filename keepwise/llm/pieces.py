@@ -20,8 +20,9 @@ _INK = r"[\S\x1c-\x1f]"
 _BLANK = r"[^\S\x1c-\x1f]"
 PIECES = re.compile(rf" ?{_INK}+|\n(?={_INK})|{_BLANK}+(?= {_INK})|{_BLANK}+{_INK}*")
 
-MAX_KEPT = 1_200_000
-"""Pieces whose ids a worker keeps; beyond this it starts afresh, which costs time but changes no result."""
+MAX_KEPT = 500_000
+"""Pieces, about, whose ids a worker keeps, which are the first it meets and so nearly all frequent ones.  The others
+are encoded each time; the limit bounds memory and changes no result."""
 
 _encoders: dict[tuple[str, str], PieceEncoder] = {}
 
@@ -51,13 +52,13 @@ class PieceEncoder:
         except KeyError:
             pass
         new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if len(known) + len(new) > MAX_KEPT:
-            known.clear()
-            new = list(dict.fromkeys(pieces))
         texts = [p.decode() for p in new] if self.drops_blanks else new
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[piece] = self.convert(found.ids)
-        return list(map(known.__getitem__, pieces))
+        made = {piece: self.convert(found.ids)
+                for piece, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
+        if len(known) < MAX_KEPT:
+            known.update(made)
+            return list(map(known.__getitem__, pieces))
+        return [made[p] if p in made else known[p] for p in pieces]
 
 
 def piece_lengths(path: str) -> PieceEncoder:
