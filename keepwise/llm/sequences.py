@@ -11,10 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from keepwise.llm.columns import slices
 from keepwise.llm.pieces import piece_ids
 
 BLOCK_TOKENS = 2_000_000
 """Tokens planned at once; each block ends with at most one sequence that isn't full."""
+SLICE_BYTES = 4 << 20
+"""Text turned into Python strings at once."""
 SENTENCE_COST, WORD_COST = 1, 4
 """Cost of cutting a document between sentences and inside one, in tokens of padding."""
 LONG_SENTENCE, STEP = 64, 32
@@ -87,13 +90,14 @@ def pack_in_order(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         rows, encoded, size = [], [], 0
-        for batch in batches:
+        for part in (p for batch in batches for p in slices(batch, [len(keep)], SLICE_BYTES)):
             first = 0
-            for i, value in enumerate(batch.column(len(keep)).to_pylist(), 1):
+            for i, value in enumerate(part.column(len(keep)).to_pylist(), 1):
                 encoded.append(b"".join([*encoder.encode(value), end]))
                 size += len(encoded[-1]) // 4
-                if size >= BLOCK_TOKENS or i == batch.num_rows:
-                    rows.append(batch.slice(first, i - first).select(list(range(len(keep)))))
+                if size >= BLOCK_TOKENS or i == part.num_rows:
+                    # Copied, as a slice would hold on to the texts beside it.
+                    rows.append(part.select(list(range(len(keep)))).take(pa.array(range(first, i))))
                     first = i
                 if size >= BLOCK_TOKENS:
                     made, sequence = _pack_block(rows, encoded, ends_sentence, capacity, sequence, schema.names)
