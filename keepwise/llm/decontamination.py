@@ -142,13 +142,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     sorted.  Null texts have no words, null items and items without words
     match nothing, and repeated items count once.
     """
-    found = docs if keep is None else docs.select(*dict.fromkeys([*keep, text]))
-    for i, automaton in enumerate(build_automata(benchmark, window)):
-        found = _search(store(found) if i else found, automaton, text, bool(i))
+    found = _search_all(docs if keep is None else docs.select(*dict.fromkeys([*keep, text])), benchmark, window, text)
     return found if keep is None else found.select(*keep, "n_words", "passages", "item_ids")
 
 
-def _search(docs: DataFrame, automaton: Broadcast, text: str, again: bool) -> DataFrame:
+def _search_all(docs: DataFrame, benchmark: DataFrame, window: int, text: str, rest: bool = False) -> DataFrame:
+    """:func:`find_passages` with all columns; ``rest``: adds the text without its passages under that name."""
+    for i, automaton in enumerate(build_automata(benchmark, window)):
+        docs = _search(store(docs) if i else docs, automaton, text, bool(i), rest)
+    return docs
+
+
+def _search(docs: DataFrame, automaton: Broadcast, text: str, again: bool, rest: bool) -> DataFrame:
     """One pass; ``again``: joined with what earlier passes have found."""
 
     def search(texts: list, *before: list) -> list[list]:
@@ -162,10 +167,12 @@ def _search(docs: DataFrame, automaton: Broadcast, text: str, again: bool) -> Da
             counts.append(len(listed))
             passages.append([{"first": a, "after": b} for a, b in spans])
             items.append(sorted(names))
-        return [counts, passages, items]
+        left = [[_without(t, p) if p else t for t, p in zip(texts, passages)]] if rest else []
+        return [counts, passages, items, *left]
 
     return add_columns(docs, [text, *["passages", "item_ids"] * again],
-                       "n_words long, passages array<struct<first: long, after: long>>, item_ids array<string>", search)
+                       "n_words long, passages array<struct<first: long, after: long>>, item_ids array<string>"
+                       + ", rest string" * rest, search)
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -187,13 +194,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     at = plain.columns[docs.columns.index(text)]
     hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["after"] - p["first"])
-    found = find_passages(plain, benchmark, window, at).where(hit <= max_coverage * F.col("n_words"))
-
-    def cut(texts: list, passages: list) -> list[list]:
-        return [[_without(t, p) if p else t for t, p in zip(texts, passages)]]
-
-    return add_columns(found, [at, "passages"], "cut string", cut) \
-        .select(*[F.col("cut" if c == at else c) for c in plain.columns]).toDF(*docs.columns)
+    # Found and cut in one step: a second one would double the Python processes that a task needs.
+    return _search_all(plain, benchmark, window, at, rest=True).where(hit <= max_coverage * F.col("n_words")) \
+        .select(*[F.col("rest" if c == at else c) for c in plain.columns]).toDF(*docs.columns)
 
 
 def _without(text: str, passages: list) -> str:
