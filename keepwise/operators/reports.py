@@ -55,6 +55,26 @@ def top_countries(lines: DataFrame, n: int = 10) -> DataFrame:
     return _top_revenue(lines, "country", n)
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each month's new customers who buy in every month since, up to the latest month of ``lines``.
+
+    Lines collapse to each customer's set of months before the shuffle, so a
+    customer with very many lines costs no more than any other.
+    """
+    customers = lines.groupBy("customer_id").agg(F.collect_set(F.trunc("invoice_ts", "month")).alias("months")) \
+        .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    active = customers.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    by_cohort = active.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("active"), F.max("month").alias("last"))
+    every = Window.partitionBy(F.lit(0))  # one row per month
+    months = by_cohort.withColumn("last", F.max("last").over(every)).select(
+        "cohort", "active", F.posexplode(F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))).alias("no", "month"))
+    size, bought = F.col("active")[F.col("cohort")], F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0))
+    return months.select(F.last_day("cohort").alias("cohort_month"), F.col("no").cast("int").alias("month_no"),
+                         size.alias("cohort_size"), bought.cast("long").alias("active_customers"),
+                         (bought / size).alias("retention"))
+
+
 def orders_per_customer(lines: DataFrame) -> DataFrame:
     """Distinct invoice numbers per customer."""
     return lines.groupBy("customer_id").agg(F.countDistinct("invoice").alias("orders"))

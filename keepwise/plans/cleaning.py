@@ -92,6 +92,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish(clean_lines(spark, data_dir), path)
 
 
+def ingest_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Clean a raw Latin-1 CSV export into the stored clean line table of that export; returns the stored table."""
+    lines = cleaning.clean_transactions(tables.read_transactions_csv(spark, csv_path))
+    return sinks.publish(lines, work_path(spark, "clean_transactions", csv_path))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left and dropped at each of the five cleaning stages."""
     return reports.cleaning_funnel(tables.read_invoice_lines(spark, data_dir))

@@ -49,9 +49,13 @@ def customer_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rfm.invoice_totals(clean_lines(spark, data_dir)))
 
 
-def customers_with_ltv(spark: SparkSession, data_dir: str, pm: dict) -> tuple[DataFrame, DataFrame]:
-    """(customer table with recency, frequency, monetary, last purchase and stored-model LTV, invoice totals)."""
-    lines = customer_invoices(spark, data_dir)
+def customers_with_ltv(spark: SparkSession, data_dir: str, pm: dict,
+                       lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(customer table with recency, frequency, monetary, last purchase and stored-model LTV, invoice totals).
+
+    ``lines`` are the invoice totals to use, all by default.
+    """
+    lines = customer_invoices(spark, data_dir) if lines is None else lines
     cust = rfm.rfm_metrics(lines, keep_last=True)
     ltv = lifetime.customer_ltv(lifetime.purchase_summary(lines), stored.bgnbd(pm), stored.gamma_gamma(pm))
     return lifetime.attach_ltv(cust, ltv), lines
@@ -153,10 +157,10 @@ SEGMENT_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_sc
                    "rfm_score", "cluster", "segment")
 
 
-def decision_matrix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17-column matrix as a lazy plan, under the stored models."""
+def decision_matrix_plan(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """The 17-column matrix as a lazy plan, under the stored models; ``lines``: the invoice totals to use, if not all."""
     pm = stored.load_param_map(spark, data_dir)
-    cust, lines = customers_with_ltv(spark, data_dir, pm)
+    cust, lines = customers_with_ltv(spark, data_dir, pm, lines)
     scored = materialize(rfm.rfm_scores(cust))  # read by the z-scores, the cluster means and the rows
     clustered = segments.assign_clusters(scored, stored.kmeans_centres(pm))
     named = segments.label_segments(clustered)

@@ -193,10 +193,11 @@ def expected_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("repeat_count").cast("double"), F.col("avg_repeat_value"), gg).alias("expected_order_value"))
 
 
-def stored_customer_ltv(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+def stored_customer_ltv(spark: SparkSession, data_dir: str, lines: DataFrame | None = None,
+                        period_end: str | None = None) -> DataFrame:
     pm = stored.load_param_map(spark, data_dir)
     lines = clean_lines(spark, data_dir) if lines is None else lines
-    return lifetime.customer_ltv(lifetime.purchase_summary(lines), stored.bgnbd(pm), stored.gamma_gamma(pm))
+    return lifetime.customer_ltv(lifetime.purchase_summary(lines, period_end), stored.bgnbd(pm), stored.gamma_gamma(pm))
 
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:

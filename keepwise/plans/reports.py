@@ -17,6 +17,19 @@ SELECT min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts,
        count(DISTINCT country) AS countries, coalesce({_EXACT_SUM}, 0.0) AS revenue
 FROM clean"""
 
+# Customers of each first-purchase month who bought in each month since.
+COHORT_RETENTION_SQL = f"""{_CLEAN},
+months AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_ts) AS month FROM clean),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort),
+spine AS (SELECT cohort, cohort_size, unnest(range(date_diff('month', cohort, (SELECT max(month) FROM months)) + 1)) AS no
+          FROM sizes),
+active AS (SELECT cohort, date_diff('month', cohort, month) AS no, count(*) AS n
+           FROM months JOIN cohorts USING (customer_id) GROUP BY ALL)
+SELECT last_day(cohort) AS cohort_month, CAST(no AS INTEGER) AS month_no, cohort_size,
+       coalesce(n, 0) AS active_customers, coalesce(n, 0) / cohort_size AS retention
+FROM spine LEFT JOIN active USING (cohort, no)"""
+
 # Revenue per month end, every month of the range present.
 MONTHLY_REVENUE_SQL = f"""{_CLEAN},
 months AS (
@@ -84,6 +97,10 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_revenue(clean_lines(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(clean_lines(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_products(clean_lines(spark, data_dir), n=10)
 

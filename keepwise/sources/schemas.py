@@ -93,3 +93,7 @@ DECISION_MATRIX = T.StructType([
     T.StructField("action_label", T.StringType()),
     T.StructField("action", T.StringType()),
 ])
+
+# Header of the shop system's CSV export.
+INVOICE_EXPORT = T.StructType([T.StructField(name, T.DoubleType() if name == "Price" else T.StringType()) for name in (
+    "Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")])

@@ -14,6 +14,7 @@ CASES = [
     (cleaning_jobs.combine_exports, cleaning_jobs.COMBINE_EXPORTS_SQL, None),
     (reports.dataset_overview, reports.DATASET_OVERVIEW_SQL, None),
     (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL, ["month_end"]),
+    (reports.cohort_retention, reports.COHORT_RETENTION_SQL, ["cohort_month", "month_no"]),
     (reports.top_products, reports.TOP_PRODUCTS_SQL, ["rank"]),
     (reports.top_countries, reports.TOP_COUNTRIES_SQL, ["rank"]),
     (reports.orders_per_customer, reports.ORDERS_PER_CUSTOMER_SQL, ["customer_id"]),
