@@ -17,10 +17,10 @@ CANDIDATE_BLOCK = 50_000
 
 
 def quantize(vectors: DataFrame, scale: float = 256, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(``id``, ``vector``): ``floor(scale * x)`` of each component; null vectors and those holding a null or
-    non-finite component are left out."""
+    """(``id``, ``vector``): ``floor(scale * x)`` of each component; rows without an id, null vectors and those
+    holding a null or non-finite component are left out."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(vector).isNotNull()).where(finite).select(
+    return vectors.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull()).where(finite).select(
         F.col(vec_id).cast("long").alias("id"),
         F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("long")).alias("vector"))
 

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from keepwise.llm.columns import add_columns
@@ -19,7 +20,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})")
+_UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _URL_SAFE = str.maketrans("-_", "+/")
 
@@ -44,7 +45,7 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """
     plain = sorted(plain_secrets(text))
     spans, seen = set(plain), {text}
-    waiting: list[tuple[str, list[int] | None, list[int] | None]] = [(text, None, None)]
+    waiting: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while waiting:
         layer, starts, ends = waiting.pop()
         for inner, froms, tos in _layers(layer):
@@ -52,38 +53,42 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
                 continue
             seen.add(inner)
             if starts is not None:
-                froms, tos = [starts[i] for i in froms], [ends[i - 1] for i in tos]
-            spans.update((froms[a], kind, tos[b - 1]) for a, kind, b in plain_secrets(inner))
+                froms, tos = starts[froms], ends[tos - 1]
+            spans.update((int(froms[a]), kind, int(tos[b - 1])) for a, kind, b in plain_secrets(inner))
             waiting.append((inner, froms, tos))
     return plain, sorted(spans)
 
 
-def _layers(text: str) -> Iterator[tuple[str, list[int], list[int]]]:
+def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """What ``text`` decodes to, with the start and end in ``text`` that each character comes from."""
     if "%" in text:
         yield from _replaced(text, _URL, lambda m: binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace"))
     if "\\" in text:
-        yield from _replaced(text, _UNICODE, lambda m: _character(int(m[1] or m[2], 16)))
+        yield from _replaced(text, _UNICODE, lambda m: _character(int(m[m.lastindex], 16)))
     for m in _BASE64.finditer(text):
         inner = _unpacked(m[0])
         if inner:
-            yield inner, [m.start()] * len(inner), [m.end()] * len(inner)
+            yield inner, np.full(len(inner), m.start(), np.int32), np.full(len(inner), m.end(), np.int32)
 
 
 def _character(code: int) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "\ufffd"
 
 
-def _replaced(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, list[int], list[int]]]:
-    parts, starts, ends, at = [], [], [], 0
+def _replaced(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    parts, runs, at = [], [], 0
     for m in pattern.finditer(text):
         new = decode(m)
         parts += [text[at:m.start()], new]
-        starts += [*range(at, m.start()), *[m.start()] * len(new)]
-        ends += [*range(at + 1, m.start() + 1), *[m.end()] * len(new)]
+        runs += [(at, m.start(), m.start() - at, 1), (m.start(), m.end(), len(new), 0)]
         at = m.end()
     if parts:
-        yield ("".join([*parts, text[at:]]), [*starts, *range(at, len(text))], [*ends, *range(at + 1, len(text) + 1)])
+        runs.append((at, len(text), len(text) - at, 1))
+        start, end, size, kept = np.array(runs, np.int32).T
+        shift = np.arange(size.sum(), dtype=np.int32) - np.repeat((np.cumsum(size) - size).astype(np.int32), size)
+        kept = np.repeat(kept, size)
+        starts = np.repeat(start, size) + shift * kept
+        yield "".join([*parts, text[at:]]), starts, np.where(kept, starts + 1, np.repeat(end, size))
 
 
 def _unpacked(value: str) -> str | None:

@@ -155,7 +155,7 @@ def test_largest_products_match_brute_force(spark, monkeypatch):
     vectors = [v.tolist() for v in chance.normal(size=(400, 8))]
     vectors[50:90] = [vectors[0]] * 40
     vectors += [None, [None] * 8, [float("nan")] * 8, [float("inf")] + [0.0] * 7, [], [1.0, 2.0], [0.0] * 8]
-    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    rows = spark.createDataFrame([*enumerate(vectors), (None, vectors[1])], "vec_id long, embedding array<float>")
     table = pivot_search.quantize(rows)
     got = pivot_search.largest_products(table.where("id % 10 = 0"), table, k=5).collect()
     whole = {r.id: np.array(r.vector, dtype=object) for r in table.collect()}
