@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -258,9 +258,12 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
                                              names=["doc_id", "n_tokens", "n_known", "base_score", "rare"])
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, pairs in _slices(batches, known.value):
-            made = [(b, ids[at].astype("<i8").tobytes(), _packed(pairs[at])) for b, at in _by_bucket(pairs, buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], names=["bucket", "ids", "asked"])
+        first = TaskContext.get().partitionId() << 32
+        for number, (ids, pairs) in enumerate(_slices(batches, known.value), first):
+            made = [(number, b, ids[at].astype("<i8").tobytes(), _packed(pairs[at]))
+                    for b, at in _by_bucket(pairs, buckets)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)],
+                                             names=["slice", "bucket", "ids", "asked"])
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         discounts, weight, scale = shares.value
@@ -279,15 +282,24 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
                 scores[hit] = scale[history[hit]] + np.log10(
                     discounts[np.minimum(found, DISCOUNTED + 1)] * found / counts[history[hit]])
             docs_here, at = np.unique(ids, return_inverse=True)
-            names.append(docs_here)
-            sums.append(np.bincount(at, scores, len(docs_here)))
-        return pa.table({"doc_id": np.concatenate(names) if names else np.empty(0, np.int64),
-                         "score": np.concatenate(sums) if sums else np.empty(0)})
+            names.append(docs_here.astype("<i8").tobytes())
+            sums.append(np.bincount(at, scores, len(docs_here)).astype("<f8").tobytes())
+        return pa.table({"slice": asked["slice"].cast(pa.int64()), "ids": pa.array(names, pa.binary()),
+                         "sums": pa.array(sums, pa.binary())})
+
+    def gather(answers: pa.Table) -> pa.Table:
+        """A row for each document of a slice, which no bucket's partial sums outnumber."""
+        ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), "<i8")
+        docs_here, at = np.unique(ids, return_inverse=True)
+        sums = np.frombuffer(b"".join(answers["sums"].to_pylist()), "<f8")
+        return pa.table({"doc_id": docs_here, "score": np.bincount(at, sums, len(docs_here))})
 
     profiles = store(rows.mapInArrow(profile, "doc_id long, n_tokens long, n_known long, base_score double, "
                                               "rare array<struct<word: string, n: long>>"))
-    paired = store(rows.mapInArrow(requests, "bucket long, ids binary, asked binary").groupBy("bucket").cogroup(
-        model.pairs.groupBy("bucket")).applyInArrow(answer, "doc_id long, score double"))
+    asked = rows.mapInArrow(requests, "slice long, bucket long, ids binary, asked binary")
+    answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")) \
+        .applyInArrow(answer, "slice long, ids binary, sums binary")
+    paired = store(answers.groupBy("slice").applyInArrow(gather, "doc_id long, score double"))
 
     listed = known.value
     seen = F.coalesce("count", F.lit(0))
