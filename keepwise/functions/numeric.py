@@ -48,27 +48,24 @@ def lgamma(value) -> Column:
     return lgamma_x_plus_1 - F.log(x)
 
 
-def lgamma_scalar(x: float) -> float:
-    """Python twin of :func:`lgamma`, used on the driver for parameters only."""
-    return math.lgamma(x)
+def polygamma(value) -> tuple[Column, Column]:
+    """First and second derivative of ln Γ(x) for x > 0.
 
-
-def hyp2f1_series(a, b, c, z, terms: int = 200) -> Column:
-    """Gauss hypergeometric ₂F₁(a, b; c; z) by its power series, |z| < 1.
-
-    The series is summed with Spark's ``aggregate`` over ``sequence(0, n-1)``;
-    each step multiplies the previous term by (a+j)(b+j)/((c+j)(j+1))·z.
+    Both recurrences move the argument up by eight, where the asymptotic
+    series is accurate to about 1e-14.
     """
-    a, b, c, z = (_as_col(v) for v in (a, b, c, z))
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-
-    def step(acc, j):
-        jd = j.cast("double")
-        term = acc["term"] * (a + jd) * (b + jd) / ((c + jd) * (jd + F.lit(1.0))) * z
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), start, step,
-                       lambda acc: acc["total"])
+    x = _as_col(value)
+    first, second = F.lit(0.0), F.lit(0.0)
+    for i in range(8):
+        inverse = F.lit(1.0) / (x + F.lit(float(i)))
+        first, second = first - inverse, second + inverse * inverse
+    y = F.lit(1.0) / (x + F.lit(8.0))
+    z = y * y
+    # Terms of the Bernoulli numbers 1/6, -1/30, 1/42, -1/30, 5/66, -691/2730.
+    first += -F.log(y) - y / 2 - z * (1 / 12 - z * (1 / 120 - z * (1 / 252 - z * (1 / 240 - z * (
+        1 / 132 - z * (691 / 32760))))))
+    second += y + z / 2 + y * z * (1 / 6 - z * (1 / 30 - z * (1 / 42 - z * (1 / 30 - z * (5 / 66 - z * (691 / 2730))))))
+    return first, second
 
 
 def exact_sum(value: Column | str) -> Column:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.functions.numeric import hyp2f1_series, lgamma
+from keepwise.functions.numeric import lgamma
 from keepwise.sources.params import BgNbdParams, GammaGammaParams
 
 HORIZON_DAYS = 90
@@ -75,70 +75,71 @@ def gamma_gamma_log_likelihood(x, m, p, q, v) -> Column:
             + px * F.log(x) - (px + q) * F.log(x * m + v))
 
 
-MIN_SERIES_TERMS = 60
-
-
-def series_terms(z: Column, tolerance: float = 1e-17, cap: int = 5000) -> Column:
-    """Terms needed for a geometric tail below ``tolerance`` at ratio z (at least 60)."""
-    needed = F.ceil(F.lit(math.log(tolerance)) / F.log(z)) + F.lit(20)
-    return F.least(F.greatest(needed, F.lit(MIN_SERIES_TERMS)), F.lit(cap)).cast("int")
-
-
-def _series_ratio(A: Column, B: Column, C: Column, z: Column, j: Column) -> Column:
-    """t(j+1)/t(j) of the hypergeometric series."""
-    jd = j.cast("double")
-    return (A + jd) * (B + jd) / ((C + jd) * (jd + F.lit(1.0))) * z
-
-
-def _hyp2f1_adaptive(A: Column, B: Column, C: Column, z: Column) -> Column:
-    """₂F₁(A, B; C; z) summed to :func:`series_terms` terms with ``aggregate``."""
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-
-    def step(acc, j):
-        term = acc["term"] * _series_ratio(A, B, C, z, j)
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    n = series_terms(z)
-    return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["total"])
-
-
 def _num(v: float) -> str:
     """A Python float as a Spark SQL double literal."""
     return f"{float(v)!r}D"
 
 
-def hyp2f1_sql(A: float, B: float, c: str, z: str, tolerance: float = 1e-17, cap: int = 5000) -> str:
-    """SQL text of ₂F₁(A, B; c; z) for constant A, B and SQL expressions c, z.
+SHORT_SERIES = 60
+"""Terms that sum the hypergeometric series up to ``SHORT_REACH`` in full double precision."""
+SHORT_REACH = 0.375
+
 
-    Rows that need only the minimum number of terms (z well below 1, the
-    usual case) evaluate the fixed-length sum nested as 1 + q0·(1 + q1·(…)),
-    a plain arithmetic expression that runs in generated code; the rest sum
-    their longer series with ``aggregate``.  Same term count as
-    :func:`series_terms`.
+def hyp2f1_sql(A: float, B: float, c: str, z: str, rest: str) -> str:
+    """SQL text of ₂F₁(A, B; c; z) for constant A, B, SQL expressions c, z in [0, 1), and ``rest`` = 1 - z.
+
+    Where z is well below 1, the usual case, the sum is nested as
+    1 + q0·(1 + q1·(…)), a plain arithmetic expression that runs in generated
+    code.  Other rows sum the series in ``aggregate`` at z, or where z is too
+    near 1 for that, at a point before it.  From there Taylor series of the
+    hypergeometric equation lead on to z; each halves the distance to 1, so
+    their number grows only with the logarithm of 1 / (1 - z).
     """
-    n = (f"CAST(least(greatest(ceil({_num(math.log(tolerance))} / ln({z})) + 20, {MIN_SERIES_TERMS}), {cap}) "
-         f"AS INT)")
+    A_, B_ = _num(A), _num(B)
 
-    def ratio(j: str) -> str:
-        return f"({_num(A)} + {j}) * ({_num(B)} + {j}) / (({c} + {j}) * ({j} + 1.0D)) * {z}"
+    def ratio(j: str, at: str) -> str:
+        return f"({A_} + {j}) * ({B_} + {j}) / (({c} + {j}) * ({j} + 1.0D)) * {at}"
 
     nested = "1.0D"
-    for j in range(MIN_SERIES_TERMS - 2, -1, -1):
-        nested = f"(1.0D + {ratio(_num(j))} * {nested})"
-    step = ratio("CAST(j AS DOUBLE)")
-    long_series = (f"aggregate(sequence(0, {n} - 1), named_struct('term', 1.0D, 'total', 1.0D), "
-                   f"(acc, j) -> named_struct('term', acc.term * {step}, 'total', acc.total + acc.term * {step}), "
-                   f"acc -> acc.total)")
-    return f"CASE WHEN {n} <= {MIN_SERIES_TERMS} THEN {nested} ELSE {long_series} END"
+    for j in range(SHORT_SERIES - 2, -1, -1):
+        nested = f"(1.0D + {ratio(_num(j), z)} * {nested})"
+
+    gap = f"greatest({rest}, 1.0D / ({c} + 2.0D))"
+
+    def point(value: str, slope: str, left: str) -> str:
+        """Value and slope of the function where ``left`` is missing to 1, and the next step from there."""
+        return f"named_struct('f', {value}, 'd', {slope}, 'gap', {left}, 'h', {left} - greatest({rest}, {left} / 2))"
+
+    start = (f"aggregate(sequence(0, CAST(ceil({_num(math.log(1e-17))} / ln(1.0D - {gap})) AS INT) + 20), "
+             f"named_struct('term', 1.0D, 'total', 0.0D, 'slope', 0.0D), (acc, j) -> named_struct("
+             f"'term', acc.term * {ratio('j', f'(1.0D - {gap})')}, 'total', acc.total + acc.term, "
+             f"'slope', acc.slope + j * acc.term), acc -> {point('acc.total', f'acc.slope / (1.0D - {gap})', gap)})")
+    following = (f"((n + {A_}) * (n + {B_}) * s.h * s.h * acc.before - (n + 1) * ((2 * s.gap - 1) * n + {c} - "
+                 f"{_num(A + B + 1)} * (1 - s.gap)) * s.h * acc.term) / ((1 - s.gap) * s.gap * (n + 2) * (n + 1))")
+    # Terms fall by half each, but for a power of their number that A and B set.
+    terms = 80 + 8 * math.ceil(abs(A) + abs(B))
+    step = (f"aggregate(sequence(0, {terms}), named_struct('before', s.f, 'term', s.d * s.h, 'total', s.f, "
+            f"'slope', 0.0D), (acc, n) -> named_struct('before', acc.term, 'term', {following}, "
+            f"'total', acc.total + acc.term, 'slope', acc.slope + (n + 1) * acc.term), "
+            f"acc -> {point('acc.total', 'acc.slope / s.h', '(s.gap - s.h)')})")
+    far = (f"aggregate(sequence(0, CAST(ceil(log2({gap} / {rest})) AS INT)), {start}, "
+           f"(s, k) -> CASE WHEN s.h > 0 THEN {step} ELSE s END, s -> s.f)")
+    return f"CASE WHEN {z} <= {_num(SHORT_REACH)} THEN {nested} ELSE {far} END"
 
 
 def expected_purchases_sql(x: str, t_x: str, T: str, t: float, params: BgNbdParams) -> str:
-    """SQL text of :func:`bgnbd_expected_purchases` over double columns named x, t_x, T."""
+    """SQL text of the purchases expected in the next t days under BG/NBD, over double columns named x, t_x, T.
+
+    E(t) = c/(a−1)·[1 − (1−z)^(r+x)·₂F₁(r+x, b+x; c; z)] / [1 + δ·a/(b+x−1)·((α+T)/(α+t_x))^(r+x)],
+    z = t/(α+T+t), c = a+b+x−1.  The hypergeometric factor is evaluated in its
+    Euler form (1−z)^(a−1)·₂F₁(a+b−1−r, a−1; c; z), whose terms do not grow with x.
+    """
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     z = f"({_num(t)} / ({_num(alpha)} + {T} + {_num(t)}))"
+    rest = f"(({_num(alpha)} + {T}) / ({_num(alpha)} + {T} + {_num(t)}))"
     c = f"({_num(a + b - 1.0)} + {x})"
-    series = hyp2f1_sql(a + b - 1.0 - r, a - 1.0, c, z)
-    numerator = f"({c} / {_num(a - 1.0)}) * (1.0D - pow(1.0D - {z}, {_num(a - 1.0)}) * {series})"
+    series = hyp2f1_sql(a + b - 1.0 - r, a - 1.0, c, z, rest)
+    numerator = f"({c} / {_num(a - 1.0)}) * (1.0D - pow({rest}, {_num(a - 1.0)}) * {series})"
     odds = f"{_num(a)} / ({_num(b - 1.0)} + {x}) * pow(({_num(alpha)} + {T}) / ({_num(alpha)} + {t_x}), {_num(r)} + {x})"
     return f"({numerator}) / (1.0D + CASE WHEN {x} > 0 THEN {odds} ELSE 0.0D END)"
 
@@ -157,27 +158,6 @@ def with_expected_purchases(df: DataFrame, x: str, t_x: str, T: str, horizons: d
     return staged.drop("_ep_x", "_ep_tx", "_ep_T")
 
 
-def bgnbd_expected_purchases(x, t_x, T, t, params: BgNbdParams | None = None,
-                             r=None, alpha=None, a=None, b=None) -> Column:
-    """Expected purchases in the next t days under BG/NBD.
-
-    E(t) = c/(a−1)·[1 − (1−z)^(r+x)·₂F₁(r+x, b+x; c; z)] / [1 + δ·a/(b+x−1)·((α+T)/(α+t_x))^(r+x)],
-    z = t/(α+T+t), c = a+b+x−1.  The hypergeometric factor is evaluated in its
-    Euler form (1−z)^(a−1)·₂F₁(a+b−1−r, a−1; c; z), whose terms do not grow with x.
-    """
-    if params is not None:
-        r, alpha, a, b = params.r, params.alpha, params.a, params.b
-    x, t_x, T, t, r, alpha, a, b = (_c(v) for v in (x, t_x, T, t, r, alpha, a, b))
-    one = F.lit(1.0)
-    z = t / (alpha + T + t)
-    c = a + b + x - one
-    series = _hyp2f1_adaptive(a + b - one - r, a - one, c, z)
-    numerator = (c / (a - one)) * (one - F.pow(one - z, a - one) * series)
-    odds = a / (b + x - one) * F.pow((alpha + T) / (alpha + t_x), r + x)
-    denominator = one + F.when(x > 0, odds).otherwise(F.lit(0.0))
-    return numerator / denominator
-
-
 def expected_order_value(x, m, params: GammaGammaParams) -> Column:
     """Gamma-Gamma estimate of spend per purchase: p·(v + x·m)/(p·x + q − 1)."""
     x, m = _c(x), _c(m)
@@ -185,23 +165,10 @@ def expected_order_value(x, m, params: GammaGammaParams) -> Column:
     return p * (v + x * m) / (p * x + q - F.lit(1.0))
 
 
-def discounted_ltv(x, t_x, T, m, bg: BgNbdParams, gg: GammaGammaParams,
-                   months: int = LTV_MONTHS, discount: float = MONTHLY_DISCOUNT) -> Column:
-    """Σ_i M·(E(30i) − E(30(i−1)))/(1+d)^i over the next ``months`` 30-day months."""
-    order_value = expected_order_value(x, m, gg)
-    total = F.lit(0.0)
-    previous = F.lit(0.0)
-    for i in range(1, months + 1):
-        current = bgnbd_expected_purchases(x, t_x, T, float(MONTH_DAYS * i), bg)
-        total = total + order_value * (current - previous) / F.lit((1.0 + discount) ** i)
-        previous = current
-    return total
-
-
 def with_discounted_ltv(df: DataFrame, x: str, t_x: str, T: str, m: str, bg: BgNbdParams,
                        gg: GammaGammaParams, name: str = "predicted_ltv", months: int = LTV_MONTHS,
                        discount: float = MONTHLY_DISCOUNT) -> DataFrame:
-    """Adds the discounted lifetime value as ``name``.
+    """Adds the discounted lifetime value as ``name``: Σ_i M·(E(30i) − E(30(i−1)))/(1+d)^i over ``months`` 30-day months.
 
     Each monthly E(30i) is its own column, so every series is built and
     evaluated once and the final sum only combines plain columns.

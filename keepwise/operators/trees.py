@@ -18,7 +18,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwise.functions.numeric import sigmoid
@@ -92,25 +92,24 @@ class TreeEnsemble:
     def probability(self, values: Mapping[str, Column]) -> Column:
         return sigmoid(self.margin(values))
 
-    def shap(self, values: Mapping[str, Column], features: Sequence[str]) -> tuple[Column, dict[str, Column]]:
-        """(expected_value, {feature: shap column}) by exact enumeration of subsets."""
-        features = list(features)
+    def with_shap(self, df: DataFrame, values: Mapping[str, Column], features: Sequence[str]) -> DataFrame:
+        """Adds ``expected_value`` and ``shap_<feature>``, by exact enumeration of the subsets of ``features``.
+
+        Each subset's margin is a column of its own, so it is worked out once however many features need it.
+        """
         d = len(features)
-        f_of = {}
-        for size in range(d + 1):
-            for subset in itertools.combinations(features, size):
-                f_of[frozenset(subset)] = self.margin(values, set(subset))
-        out = {}
-        for feat in features:
-            others = [f for f in features if f != feat]
+        subsets = [frozenset(s) for size in range(d + 1) for s in itertools.combinations(features, size)]
+        names = {s: f"_margin_{i}" for i, s in enumerate(subsets)}
+        staged = df.withColumns({names[s]: self.margin(values, set(s)) for s in subsets})
+        out = {"expected_value": F.col(names[frozenset()])}
+        for feature in features:
             total = F.lit(0.0)
-            for size in range(len(others) + 1):
-                weight = math.factorial(size) * math.factorial(d - size - 1) / math.factorial(d)
-                for subset in itertools.combinations(others, size):
-                    s = frozenset(subset)
-                    total = total + F.lit(weight) * (f_of[s | {feat}] - f_of[s])
-            out[feat] = total
-        return f_of[frozenset()], out
+            for s in subsets:
+                if feature not in s:
+                    weight = math.factorial(len(s)) * math.factorial(d - len(s) - 1) / math.factorial(d)
+                    total = total + F.lit(weight) * (F.col(names[s | {feature}]) - F.col(names[s]))
+            out[f"shap_{feature}"] = total
+        return staged.withColumns(out).drop(*names.values())
 
 
 def _lit(v) -> Column:

@@ -133,9 +133,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     cust, pm = _scored_features(spark, data_dir)
     trees = stored_trees(spark, data_dir, pm)
-    expected, shap = trees.shap(feature_values(cust), FEATURES)
-    return cust.select("customer_id", expected.alias("expected_value"),
-                       *[shap[f].alias(f"shap_{f}") for f in FEATURES])
+    return trees.with_shap(cust, feature_values(cust), FEATURES) \
+        .select("customer_id", "expected_value", *[f"shap_{f}" for f in FEATURES])
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:

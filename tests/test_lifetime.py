@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,16 +38,16 @@ def test_published_examples(spark):
     rows = spark.createDataFrame(
         [(2.0, 213.0, 272.0, 22.35), (4.0, 1461.0, 1613.0, 50.0), (0.0, 0.0, 100.0, 0.0)],
         "x double, tx double, big_t double, m double")
-    x, tx, big_t, m = F.col("x"), F.col("tx"), F.col("big_t"), F.col("m")
-    got = rows.select(lifetime.bgnbd_expected_purchases(x, tx, big_t, 90.0, BG).alias("e"),
-                      lifetime.expected_order_value(x, m, GG).alias("eov"),
-                      lifetime.discounted_ltv(x, tx, big_t, m, BG, GG).alias("ltv")).collect()
+    valued = lifetime.with_discounted_ltv(rows, "x", "tx", "big_t", "m", BG, GG, "ltv")
+    got = lifetime.with_expected_purchases(valued, "x", "tx", "big_t", {"e": 90.0}, BG).withColumn(
+        "eov", lifetime.expected_order_value(F.col("x"), F.col("m"), GG)).collect()
     assert [round(r.e, 6) for r in got] == [0.452536, 0.187387, 0.152478]
     assert [round(r.eov, 6) for r in got[:2]] == [24.663714, 48.540014]
     assert [round(r.ltv, 6) for r in got[:2]] == [10.944867, 8.917441]
     weeks = BgNbdParams(0.243, 4.414, 0.793, 2.426)
-    paper = spark.createDataFrame([(2.0, 30.43, 38.86)], "x double, tx double, big_t double").select(
-        lifetime.bgnbd_expected_purchases(F.col("x"), F.col("tx"), F.col("big_t"), 39.0, weeks).alias("e"))
+    paper = lifetime.with_expected_purchases(
+        spark.createDataFrame([(2.0, 30.43, 38.86)], "x double, tx double, big_t double"),
+        "x", "tx", "big_t", {"e": 39.0}, weeks)
     assert round(paper.first().e, 3) == 1.226
 
 
@@ -61,18 +63,27 @@ def test_purchase_summary_example(spark):
     assert (got[2].repeat_count, got[2].avg_repeat_value) == (0, 0.0)
 
 
-def test_hypergeometric_series_matches_a_plain_sum_near_and_far_from_one(spark):
-    import math
-    rows = [(0.7, -0.4, 3.5, z) for z in (0.001, 0.1, 0.4, 0.45, 0.6, 0.9, 0.99)]
-    df = spark.createDataFrame(rows, "A double, B double, C double, z double")
-    got = df.select("z", lifetime._hyp2f1_adaptive(F.col("A"), F.col("B"), F.col("C"), F.col("z")).alias("f"),
-                    F.expr(lifetime.hyp2f1_sql(0.7, -0.4, "C", "z")).alias("g"),
-                    lifetime.series_terms(F.col("z")).alias("n")).collect()
+@pytest.mark.parametrize("A, B", [(0.7, -0.4), (1.976, -0.207), (2.5, 1.5)])
+def test_hypergeometric_function_up_to_one(spark, A, B):
+    rows = [(c, rest) for c in (4.5, 7.0, 40.0) for rest in (0.999, 0.7, 0.6, 0.3, 0.05, 1e-3, 1e-5, 1e-13)]
+    got = spark.createDataFrame(rows, "c double, rest double").select(
+        "c", "rest", F.expr(lifetime.hyp2f1_sql(A, B, "c", "(1.0D - rest)", "rest")).alias("f")).collect()
     for r in got:
-        assert r.g == pytest.approx(r.f, rel=1e-12), r
-        term, total = 1.0, 1.0
-        for j in range(r.n - 1):
-            term *= (0.7 + j) * (-0.4 + j) / ((3.5 + j) * (j + 1)) * r.z
-            total += term
-        assert r.f == pytest.approx(total, rel=1e-12), r
-        assert r.n >= lifetime.MIN_SERIES_TERMS and math.isfinite(r.f)
+        if r.rest > 1e-4:
+            term, terms = 1.0, [1.0]
+            for j in range(int(45 / r.rest) + 60):
+                term *= (A + j) * (B + j) / ((r.c + j) * (j + 1)) * (1 - r.rest)
+                terms.append(term)
+            assert r.f == pytest.approx(math.fsum(terms), rel=1e-11), r
+        elif r.c - A - B > 1:  # nearly what Gauss's theorem gives at 1
+            limit = math.gamma(r.c) * math.gamma(r.c - A - B) / math.gamma(r.c - A) / math.gamma(r.c - B)
+            slope = abs(A * B / r.c) * 20
+            assert r.f == pytest.approx(limit, rel=1e-11, abs=slope * r.rest), r
+
+
+def test_expected_purchases_right_after_the_first(spark):
+    """A rate that is nearly unbounded: alpha and the customer's age are tiny against the horizon."""
+    params = BgNbdParams(0.3, 1e-6, 0.8, 2.5)
+    got = lifetime.with_expected_purchases(spark.createDataFrame([(0.0, 0.0, 0.0)], "x double, tx double, age double"),
+                                           "x", "tx", "age", {"e": 90.0, "longer": 91.0}, params).first()
+    assert 0 < got.e < got.longer and math.isfinite(got.longer)
