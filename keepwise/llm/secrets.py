@@ -40,20 +40,21 @@ def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
 
     Layers wait in a worklist.  Each is scanned, and what decodes in it joins
     the list, until nothing new turns up; a layer seen before isn't opened
-    again.  A secret that spans characters of a layer gets the range of
+    again, unless it comes from another place.  A secret that spans characters of a layer gets the range of
     ``text`` that these characters were decoded from.
     """
     plain = sorted(plain_secrets(text))
-    spans, seen = set(plain), {text}
+    spans, seen = set(plain), {(text, 0, len(text))}
     waiting: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while waiting:
         layer, starts, ends = waiting.pop()
         for inner, froms, tos in _layers(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
             if starts is not None:
                 froms, tos = starts[froms], ends[tos - 1]
+            place = inner, int(froms[0]), int(tos[-1])
+            if place in seen:
+                continue
+            seen.add(place)
             spans.update((int(froms[a]), kind, int(tos[b - 1])) for a, kind, b in plain_secrets(inner))
             waiting.append((inner, froms, tos))
     return plain, sorted(spans)
