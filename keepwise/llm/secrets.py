@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -67,8 +66,7 @@ def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     if "\\" in text:
         yield from _replaced(text, _UNICODE, lambda m: _character(int(m[m.lastindex], 16)))
     for m in _BASE64.finditer(text):
-        inner = _unpacked(m[0])
-        if inner:
+        for inner in _payloads(m[0]):
             yield inner, np.full(len(inner), m.start(), np.int32), np.full(len(inner), m.end(), np.int32)
 
 
@@ -92,22 +90,45 @@ def _replaced(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, np.
         yield "".join([*parts, text[at:]]), starts, np.where(kept, starts + 1, np.repeat(end, size))
 
 
-def _unpacked(value: str) -> str | None:
-    """The text inside a base64 value, decompressed if need be; None if it holds no text."""
+def _payloads(value: str) -> Iterator[str]:
+    """Texts inside a base64 value: of its bytes, and of what they decompress to, however often."""
     value = value.rstrip("=").translate(_URL_SAFE)
-    try:
-        data = base64.b64decode(value + "=" * (-len(value) % 4), validate=True)
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompress(data, wbits=47)  # either header
-    except (binascii.Error, ValueError):
-        return None
-    except zlib.error:
-        pass
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable() else None
+    yield from _unpacked(binascii.a2b_base64(value[:len(value) - (len(value) % 4 == 1)] + "=="))
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    seen = set()  # compressed data can hold itself
+    while data and data not in seen:
+        seen.add(data)
+        yield from _texts(data)
+        data = _decompressed(data)
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """``data`` as text, bytes that aren't valid replaced; zero bytes hint at UTF-16, which may start at either byte."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data and len(data) > 2:
+        low_first = data[1::2].count(0) >= data[::2].count(0)
+        yield data.decode("utf-16-le" if low_first else "utf-16-be", "replace")
+        yield data[1:].decode("utf-16-be" if low_first else "utf-16-le", "replace")
+
+
+def _decompressed(data: bytes) -> bytes:
+    """What gzip or zlib data holds, as far as it is intact; nothing if ``data`` has neither header."""
+    parts = []
+    while data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 0x8F == 8 and (data[0] << 8 | data[1]) % 31 == 0:
+        stream = zlib.decompressobj(wbits=47)  # either header
+        try:
+            for at in range(0, len(data), 4096):
+                parts.append(stream.decompress(data[at:at + 4096]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        if not stream.eof:
+            break
+        data = stream.unused_data + data[at + 4096:]  # gzip files may follow each other
+    return b"".join(parts)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
