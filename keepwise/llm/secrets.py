@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import binascii
+import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n[>\x20\t]*([A-Za-z0-9+/_-]++={0,2})(?=[\x20\t]*(?:\r?\n|\Z))")
+_SEPARATOR = re.compile(r"[+/]")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -65,9 +68,40 @@ def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         yield from _replaced(text, _URL, lambda m: binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace"))
     if "\\" in text:
         yield from _replaced(text, _UNICODE, lambda m: _character(int(m[m.lastindex], 16)))
+    for value, places, end in _base64_values(text):
+        for inner, at in _payloads(value):
+            yield inner, np.full(len(inner), places(at), np.int32), np.full(len(inner), end, np.int32)
+
+
+def _base64_values(text: str) -> Iterator[tuple[str, Callable[[int], int], int]]:
+    """Runs of base64 characters, each by itself and joined where lines wrap: value, place of a character, and end."""
+    joined = 0
     for m in _BASE64.finditer(text):
-        for inner in _payloads(m[0]):
-            yield inner, np.full(len(inner), m.start(), np.int32), np.full(len(inner), m.end(), np.int32)
+        yield m[0], m.start().__add__, m.end()
+        if m.start() < joined or m[0][-1] == "=":
+            continue
+        lines = [m.span()]
+        while more := _NEXT_LINE.match(text, lines[-1][1]):
+            size = len(more[1])
+            if len(lines) == 1:
+                width = size
+                if m.end() - text.rfind("\n", 0, m.start()) - 1 < width:
+                    break
+            if size > width:
+                break
+            lines.append(more.span(1))
+            if size < width or more[1][-1] == "=":
+                break
+        if len(lines) > 1:
+            # A first line of another width may not belong to the value, which then starts at the second.
+            joined = lines[-1][1] if len(m[0]) == width else lines[1][0]
+            firsts = np.cumsum([0, *(b - a for a, b in lines)])
+
+            def place(at: int, lines: list = lines, firsts: np.ndarray = firsts) -> int:
+                line = int(np.searchsorted(firsts, at, "right")) - 1
+                return lines[line][0] + at - int(firsts[line])
+
+            yield "".join(text[a:b] for a, b in lines), place, lines[-1][1]
 
 
 def _character(code: int) -> str:
@@ -90,10 +124,35 @@ def _replaced(text: str, pattern: re.Pattern, decode) -> Iterator[tuple[str, np.
         yield "".join([*parts, text[at:]]), starts, np.where(kept, starts + 1, np.repeat(end, size))
 
 
-def _payloads(value: str) -> Iterator[str]:
-    """Texts inside a base64 value: of its bytes, and of what they decompress to, however often."""
+def _payloads(value: str) -> Iterator[tuple[str, int]]:
+    """Texts inside a base64 value or its parts after a separator, each with where in ``value`` it starts.
+
+    Parts whose starts are a multiple of four apart decode to the same bytes,
+    so one decoding serves them all.  The byte before a part comes from the
+    separator and is never a base64 character, so it can't blur what follows.
+    """
     value = value.rstrip("=").translate(_URL_SAFE)
-    yield from _unpacked(binascii.a2b_base64(value[:len(value) - (len(value) % 4 == 1)] + "=="))
+    starts = [0, *(m.end() for m in _SEPARATOR.finditer(value, 0, max(len(value) - 15, 0)))]
+    for shift in range(4) if len(starts) > 1 else (0,):
+        parts = [p for p in starts if p % 4 == shift]
+        if not parts:
+            continue
+        coded = value[parts[0]:]
+        data = binascii.a2b_base64(coded[:len(coded) - (len(coded) % 4 == 1)] + "==")
+        cuts = [(p - parts[0]) // 4 * 3 for p in parts]
+        first = next((p for p, a, b in zip(parts, cuts, [*cuts[1:], len(data)]) if _readable(data[a:b])), parts[0])
+        for inner in _texts(data):
+            yield inner, first
+        for part, cut in zip(parts, cuts):
+            if _has_header(data[cut:cut + 3]):
+                for inner in _unpacked(_decompressed(data[cut:])):
+                    yield inner, part
+
+
+def _readable(data: bytes) -> bool:
+    """Whether most of ``data`` is text or compressed text, not what a prefix that isn't base64 decodes to."""
+    text = codecs.utf_8_decode(data[:64], "replace", False)[0]
+    return _has_header(data) or 3 * sum(c == "\ufffd" or "\0" < c < "\t" or "\r" < c < "\x1b" for c in text) < len(text)
 
 
 def _unpacked(data: bytes) -> Iterator[str]:
@@ -113,10 +172,14 @@ def _texts(data: bytes) -> Iterator[str]:
         yield data[1:].decode("utf-16-be" if low_first else "utf-16-le", "replace")
 
 
+def _has_header(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 0x8F == 8 and (data[0] << 8 | data[1]) % 31 == 0
+
+
 def _decompressed(data: bytes) -> bytes:
     """What gzip or zlib data holds, as far as it is intact; nothing if ``data`` has neither header."""
     parts = []
-    while data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 0x8F == 8 and (data[0] << 8 | data[1]) % 31 == 0:
+    while _has_header(data):
         stream = zlib.decompressobj(wbits=47)  # either header
         try:
             for at in range(0, len(data), 4096):
