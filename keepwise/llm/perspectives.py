@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepwise.functions.ranking import global_row_number
+from keepwise.llm.columns import store
+
 HEAD, BODY_END = "<|im_start|>", "<|im_end|>\n"
-PART_TURNS = 256
-"""Turn numbers that one rendered row spans; longer conversations go on in further rows."""
+PART_MESSAGES = 256
+"""Messages that one rendered row holds at most; longer conversations go on in further rows."""
 
 
 def rotate_perspectives(turns: DataFrame, system: str = "system", unnamed: str = "unknown") -> DataFrame:
@@ -15,7 +18,7 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", unnamed: str =
 
     A speaker is a distinct ``role`` other than ``system``; a missing one is
     called ``unnamed``.  Returns a row per (``conv_id``, ``speaker``, ``part``),
-    where ``part`` counts stretches of ``PART_TURNS`` turn numbers, so that no
+    where ``part`` counts stretches of ``PART_MESSAGES`` messages, so that no
     conversation, however long, has to fit one row:
 
     * ``text``: the messages in order, the speaker's own as ``assistant``, the
@@ -30,10 +33,19 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", unnamed: str =
     """
     name = F.coalesce("role", F.lit(unnamed))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-    said = turns.select("conv_id", F.floor(turn / PART_TURNS).alias("part"),
-                        F.struct(turn.alias("turn"), name.alias("name"),
-                                 F.coalesce("text", F.lit("")).alias("text")).alias("message"))
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+    said = turns.select("conv_id", turn.alias("turn"), name.alias("name"), F.coalesce("text", F.lit("")).alias("text"))
+    # Only conversations that may need several parts have their messages numbered, which takes more passes.
+    long = store(turns.groupBy(F.col("conv_id").alias("conv")).agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") > PART_MESSAGES).select("conv"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("conv"))
+    numbered = global_row_number(said.join(long, is_long, "left_semi").distinct(), ["conv_id", "turn", "name", "text"],
+                                 "number")
+    firsts = store(numbered.groupBy(F.col("conv_id").alias("conv")).agg(F.min("number").alias("first")))
+    part = F.floor((F.col("number") - F.col("first")) / PART_MESSAGES)
+    message = F.struct("turn", "name", "text").alias("message")
+    parts = said.join(long, is_long, "left_anti").select("conv_id", F.lit(0).cast("long").alias("part"), message) \
+        .union(numbered.join(firsts, is_long).select("conv_id", part.alias("part"), message)) \
+        .groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("message")).alias("messages"))
     speakers = turns.select(F.col("conv_id").alias("conv"), name.alias("speaker")).where(F.col("speaker") != system) \
         .distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("conv")))

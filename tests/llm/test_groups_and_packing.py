@@ -167,7 +167,8 @@ def test_largest_products_match_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_perspectives(spark):
+def test_perspectives(spark, monkeypatch):
+    monkeypatch.setattr(perspectives, "PART_MESSAGES", 4)
     # Chat turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 2, "bob", None),
              (1, 3, None, "é?"), (1, 300, "ann", "Still here"), (2, 0, "system", "Alone"), (None, None, "ann", "x")]
@@ -181,3 +182,17 @@ def test_perspectives(spark):
     assert [got[1, "unknown", 0].text[a:b] for a, b in got[1, "unknown", 0].train_spans] == ["é?<|im_end|>\n"]
     assert (got[1, "bob", 1].n_own, got[1, "ann", 1].n_own, first.n_messages) == (0, 1, 4)
     assert perspectives.rotate_perspectives(rows.limit(0)).count() == 0
+
+
+def test_perspectives_cut_by_messages(spark, monkeypatch):
+    monkeypatch.setattr(perspectives, "PART_MESSAGES", 4)
+    # Chat turns made up for this test: no turn numbers, one turn number for all, and a message sent many times.
+    turns = [(None, None, "ann", f"m{i}") for i in range(10)] + [(1, 7, "bob", f"m{i}") for i in range(9)] \
+        + [(2, 1, "eve", "again")] * 20 + [(3, 900, "eve", "late"), (3, 1, "eve", "early")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    got = perspectives.rotate_perspectives(rows).collect()
+    assert {(r.conv_id, r.part): r.n_messages for r in got} == {
+        (None, 0): 4, (None, 1): 4, (None, 2): 2, (1, 0): 4, (1, 1): 4, (1, 2): 1, (2, 0): 1, (3, 0): 2}
+    for conv, n in ((None, 10), (1, 9)):
+        text = "".join(r.text for r in sorted(got, key=lambda r: r.part) if r.conv_id == conv)
+        assert [line for line in text.split("<|im_end|>\n") if line] == [f"<|im_start|>assistant\nm{i}" for i in range(n)]
