@@ -166,11 +166,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """``docs`` without the documents that link to one with a smaller id.
+    """One row of each group of near copies in ``docs``: that of the smallest id, or any where none has an id.
 
-    Rows that share an id are one document and stay or go together; rows
-    without an id stay.  Columns are unchanged.
+    Every row counts by itself, so repeats of a row go, while rows that share
+    an id but not their text stay.  Columns are unchanged.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
+    # The row key has to be stored, as another read of ``docs`` may number its rows in another way.
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "_row", text, shingle, max_bits).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
+    first = groups.join(rows.select("_row", doc_id), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)

@@ -67,11 +67,12 @@ def test_links_match_brute_force(spark, most, crowd, monkeypatch):
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(3, text, "a"), (1, text, "b"), (7, "something else entirely here", "c"), (8, None, "d"), (9, "", "e"),
-            (None, text, "f")]
+            (None, text, "f"), (1, text, "b"), (7, "one id but another text", "g"),
+            (None, "only rows without an id", "h"), (None, "only rows without an id", "h")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, simhash string")
     got = simhash.drop_near_duplicates(docs)
     assert got.columns == docs.columns
-    assert sorted(r.simhash for r in got.collect()) == ["b", "c", "d", "f"]
+    assert sorted(r.simhash for r in got.collect()) == ["b", "c", "d", "g", "h"]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
