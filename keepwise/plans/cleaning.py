@@ -92,9 +92,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish(clean_lines(spark, data_dir), path)
 
 
-def ingest_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Clean a raw Latin-1 CSV export into the stored clean line table of that export; returns the stored table."""
-    lines = cleaning.clean_transactions(tables.read_transactions_csv(spark, csv_path))
+def ingest_export(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
+    """Clean a raw Latin-1 CSV export into the stored clean line table of that export; returns the stored table.
+
+    ``multi_line`` may be off where no field holds a line break; a large file is then read by many tasks.
+    """
+    lines = cleaning.clean_transactions(tables.read_transactions_csv(spark, csv_path, multi_line=multi_line))
     return sinks.publish(lines, work_path(spark, "clean_transactions", csv_path))
 
 

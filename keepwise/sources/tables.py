@@ -53,20 +53,21 @@ def read_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_transactions_csv(spark: SparkSession, path: str,
-                          encoding: str = "ISO-8859-1") -> DataFrame:
+                          encoding: str = "ISO-8859-1", multi_line: bool = True) -> DataFrame:
     """Read a raw invoice CSV export (header row, Latin-1 by default).
 
     Columns other than the price are read as text so that the cleaning rules,
-    not the reader, decide what a number is; an empty field is null.  A quoted
-    field may hold line breaks, so a file is read by one task: an export of
-    many files is read in parallel.  A header with other names fails.  Doubled quotes inside quoted fields are
-    unescaped (``"café 7"" x"`` reads as ``café 7" x``).
+    not the reader, decide what a number is; an empty field is null.  With
+    ``multi_line`` a quoted field may hold line breaks, so each file is read by
+    one task; turn it off for exports without such fields, and large files are
+    split over tasks.  A header with other names fails.  Doubled quotes inside
+    quoted fields are unescaped (``"café 7"" x"`` reads as ``café 7" x``).
     """
     return (spark.read.schema(schemas.INVOICE_EXPORT)
             .option("header", True)
             .option("encoding", encoding)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("enforceSchema", False)
             .csv(path))
