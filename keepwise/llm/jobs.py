@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepwise.llm import (bin_packing, decontamination, katz, language_id, perspectives, pivot_search, secrets,
-                          sequences, simhash, token_counts)
+from keepwise.llm import (bin_packing, decontamination, katz, language_id, perspectives, pivot_search, prefix_trie,
+                          ranked_search, secrets, sequences, simhash, token_counts, toxicity)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -107,3 +107,23 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return ranked_search.rank_documents(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"), k=20)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(_fold(3) != 1))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def map_shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings that conversations share once each is rebuilt on the first of its group of five ids."""
+    conv = F.col("conv_id")
+    return prefix_trie.prefix_tree(_table(spark, data_dir, "conversations"), base=conv - conv % 5,
+                                   head=F.crc32(conv.cast("string").cast("binary")) % 9)
