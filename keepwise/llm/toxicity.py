@@ -304,7 +304,7 @@ def _learn(network: Network, learner: Learner, windows: list[np.ndarray], wanted
 
 def _evidence(sums: np.ndarray) -> np.ndarray:
     """What the readout sees of each text.  Windows that are hardly suspicious don't add up, however many there are."""
-    return np.stack((np.ones(len(sums)), sums[:, 0], np.log(sums[:, 1] + SUSPICION), np.log1p(sums[:, 2])), 1)
+    return np.stack((np.ones(len(sums)), sums[:, 0], np.log(sums[:, 1] + SUSPICION), np.log(np.maximum(sums[:, 2], 1))), 1)
 
 
 def _fit_readout(seen: np.ndarray, wanted: np.ndarray, weights: np.ndarray) -> np.ndarray:
