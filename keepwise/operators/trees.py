@@ -5,19 +5,19 @@ no_id, missing_id, leaf_value, cover).  At a split the row goes to ``yes``
 when value < threshold, ``no`` when value ≥ threshold and ``missing`` when
 the value is NULL.  margin = base_margin + one leaf per tree.
 
-The ensemble is compiled into nested CASE expressions, so scoring runs in
-generated code with no Python per row.  For SHAP, f(S) replaces every split
-on a feature outside S by the cover-weighted mean of its two children; with
-three features the eight subsets give exact Shapley values.
+Scoring is one SQL expression of nested CASEs, so it runs in generated code with
+no Python per row.  Explanations take the trees leaf by leaf, over whole Arrow
+batches.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,64 +55,100 @@ class TreeEnsemble:
     def features(self) -> list[str]:
         return sorted({n.feature for t in self.trees.values() for n in t.values() if n.feature})
 
-    def _walk(self, nodes: dict[int, Node], node_id: int | None, values: Mapping[str, Column],
-              known: set[str] | None) -> Column | float | None:
-        """Value of the subtree at ``node_id``; None (NULL) where the tree is incomplete."""
-        if node_id is None or node_id not in nodes:
-            return None
-        node = nodes[node_id]
+    def _value(self, nodes: dict[int, Node], node_id: int | None, columns: Mapping[str, str]) -> str:
+        """SQL of the subtree at ``node_id``; NULL where the tree is incomplete."""
+        node = nodes.get(node_id)
+        if node is None or (node.feature is None and node.leaf_value is None):
+            return "CAST(NULL AS DOUBLE)"
         if node.feature is None:
-            return node.leaf_value
-        yes = self._walk(nodes, node.yes_id, values, known)
-        no = self._walk(nodes, node.no_id, values, known)
-        if known is not None and node.feature not in known:
-            if yes is None or no is None:
-                return None
-            cy, cn = nodes[node.yes_id].cover, nodes[node.no_id].cover
-            if isinstance(yes, float) and isinstance(no, float):
-                return (cy * yes + cn * no) / (cy + cn)
-            return (F.lit(cy) * _lit(yes) + F.lit(cn) * _lit(no)) / F.lit(cy + cn)
-        v = values[node.feature].cast("double")
-        below = v < F.lit(node.threshold)
+            return f"{node.leaf_value!r}D"
+        value = f"CAST(`{columns.get(node.feature, node.feature)}` AS DOUBLE)"
+        below = f"{value} < {node.threshold!r}D"
+        yes, no = self._value(nodes, node.yes_id, columns), self._value(nodes, node.no_id, columns)
         # A missing value nearly always takes one of the two branches, so neither is spelled out twice.
         if node.missing_id == node.no_id:
-            return F.when(below, _lit(yes)).otherwise(_lit(no))
+            return f"CASE WHEN {below} THEN {yes} ELSE {no} END"
         if node.missing_id == node.yes_id:
-            return F.when(v.isNull() | below, _lit(yes)).otherwise(_lit(no))
-        missing = self._walk(nodes, node.missing_id, values, known)
-        return F.when(v.isNull(), _lit(missing)).when(below, _lit(yes)).otherwise(_lit(no))
-
-    def margin(self, values: Mapping[str, Column], known: set[str] | None = None) -> Column:
-        """base_margin + Σ trees; ``known`` restricts the followed splits (for SHAP)."""
-        total = F.lit(self.base_margin)
+            return f"CASE WHEN {value} IS NULL OR {below} THEN {yes} ELSE {no} END"
+        missing = self._value(nodes, node.missing_id, columns)
+        return f"CASE WHEN {value} IS NULL THEN {missing} WHEN {below} THEN {yes} ELSE {no} END"
+
+    def margin(self, columns: Mapping[str, str] | None = None) -> Column:
+        """base_margin + Σ trees; ``columns`` names the column of each feature that isn't called like it."""
+        terms = [f"{self.base_margin!r}D", *(self._value(nodes, 0, columns or {}) for nodes in self.trees.values())]
+        while len(terms) > 1:  # adding up in pairs keeps the expression shallow
+            terms = [" + ".join(terms[i:i + 2]) if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+            terms = [f"({t})" for t in terms]
+        return F.expr(terms[0])
+
+    def probability(self, columns: Mapping[str, str] | None = None) -> Column:
+        return sigmoid(self.margin(columns))
+
+    def _leaves(self, nodes: dict[int, Node], node_id: int | None = 0,
+                path: tuple[tuple[Node, int | None, float], ...] = ()) -> Iterator[tuple[float, tuple]]:
+        """Each leaf's value and the way to it: split, child taken and that child's share of the rows."""
+        node = nodes.get(node_id)
+        if node is None or node.feature is None:
+            yield (math.nan if node is None or node.leaf_value is None else node.leaf_value), path
+            return
+        covers = {c: nodes[c].cover if c in nodes else math.nan for c in (node.yes_id, node.no_id)}
+        for child in dict.fromkeys((node.yes_id, node.no_id, node.missing_id)):
+            share = covers[child] / sum(covers.values()) if child in covers else 0.0
+            yield from self._leaves(nodes, child, (*path, (node, child, share)))
+
+    def contributions(self, values: Mapping[str, pa.Array], features: Sequence[str]) -> tuple[float, np.ndarray]:
+        """(expected margin, exact Shapley values with a row for each feature) of a batch.
+
+        A leaf counts for a row as far as the row's known values lead to it;
+        unknown ones lead there with the share of training rows that took the
+        same turns.  For each leaf, the sum over all orders in which values may
+        become known is a product of one factor per feature on its path.
+        """
+        size = len(next(iter(values.values())))
+        missing = {f: v.is_null().to_numpy(zero_copy_only=False) for f, v in values.items()}
+        known = {f: v.fill_null(0).to_numpy(zero_copy_only=False) for f, v in values.items()}
+        expected, out = self.base_margin, np.zeros((len(features), size))
         for nodes in self.trees.values():
-            total = total + _lit(self._walk(nodes, 0, values, known))
-        return total
-
-    def probability(self, values: Mapping[str, Column]) -> Column:
-        return sigmoid(self.margin(values))
+            below = {n.node_id: (known[n.feature] < n.threshold) for n in nodes.values() if n.feature in known}
+            for value, path in self._leaves(nodes):
+                shares: dict[str, float] = {}
+                leads: dict[str, np.ndarray] = {}
+                for node, child, share in path:
+                    shares[node.feature] = shares.get(node.feature, 1.0) * share
+                    if node.feature in known:
+                        taken = np.where(below[node.node_id], child == node.yes_id, child == node.no_id)
+                        taken = np.where(missing[node.feature], child == node.missing_id, taken)
+                        leads[node.feature] = leads.get(node.feature, True) & taken
+                if math.isnan(value) and 0.0 in shares.values():  # a lost leaf that only missing values lead to
+                    if all(f in leads for f, share in shares.items() if share == 0):
+                        out[:, np.logical_and.reduce(list(leads.values()))] = math.nan
+                    continue
+                expected += value * math.prod(shares.values())
+                fixed = value * math.prod(s for f, s in shares.items() if f not in leads)
+                for feature, led in leads.items():
+                    # weights[m]: ways that m of the other features are known, by what they then contribute
+                    weights = [np.ones(size)]
+                    for other in leads.keys() - {feature}:
+                        unknown, led_too = [w * shares[other] for w in weights], [w * leads[other] for w in weights]
+                        weights = [a + b for a, b in zip([*unknown, 0.0], [0.0, *led_too])]
+                    n = len(leads)
+                    total = sum(w * (math.factorial(m) * math.factorial(n - m - 1) / math.factorial(n))
+                                for m, w in enumerate(weights))
+                    out[features.index(feature)] += fixed * (led - shares[feature]) * total
+        return expected, out + 0 * expected
+
+    def with_shap(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Adds ``expected_value`` and ``shap_<feature>``; splits on other features always count by their shares.
+
+        An incomplete tree makes all of them null.
+        """
+        names = ["expected_value", *(f"shap_{f}" for f in features)]
 
-    def with_shap(self, df: DataFrame, values: Mapping[str, Column], features: Sequence[str]) -> DataFrame:
-        """Adds ``expected_value`` and ``shap_<feature>``, by exact enumeration of the subsets of ``features``.
+        def explain(*values: pa.Array) -> pa.Array:
+            expected, found = self.contributions(dict(zip(features, values)), features)
+            return pa.StructArray.from_arrays([pa.array(c, from_pandas=True) for c in
+                                               (np.full(len(values[0]), expected), *found)], names)
 
-        Each subset's margin is a column of its own, so it is worked out once however many features need it.
-        """
-        d = len(features)
-        subsets = [frozenset(s) for size in range(d + 1) for s in itertools.combinations(features, size)]
-        names = {s: f"_margin_{i}" for i, s in enumerate(subsets)}
-        staged = df.withColumns({names[s]: self.margin(values, set(s)) for s in subsets})
-        out = {"expected_value": F.col(names[frozenset()])}
-        for feature in features:
-            total = F.lit(0.0)
-            for s in subsets:
-                if feature not in s:
-                    weight = math.factorial(len(s)) * math.factorial(d - len(s) - 1) / math.factorial(d)
-                    total = total + F.lit(weight) * (F.col(names[s | {feature}]) - F.col(names[s]))
-            out[f"shap_{feature}"] = total
-        return staged.withColumns(out).drop(*names.values())
-
-
-def _lit(v) -> Column:
-    if v is None:
-        return F.lit(None).cast("double")
-    return v if isinstance(v, Column) else F.lit(float(v))
+        explained = F.arrow_udf(explain, ", ".join(f"`{n}` double" for n in names))
+        return df.withColumn("_shap", explained(*[F.col(f).cast("double") for f in features])) \
+            .withColumns({n: F.col("_shap")[n] for n in names}).drop("_shap")

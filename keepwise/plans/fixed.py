@@ -27,10 +27,6 @@ def stored_trees(spark: SparkSession, data_dir: str, pm: dict | None = None) ->
     return TreeEnsemble(stored.load_tree_rows(spark, data_dir), stored.base_margin(pm))
 
 
-def feature_values(df: DataFrame) -> dict:
-    return {f: F.col(f).cast("double") for f in FEATURES}
-
-
 def predicted_class(probability: Column, threshold: float = 0.5) -> Column:
     """1 when the probability exceeds the threshold, else 0 (also for NULL)."""
     return F.when(probability > F.lit(threshold), 1).otherwise(0).cast("int")
@@ -100,7 +96,7 @@ def score_churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     cust, pm = _scored_features(spark, data_dir)
     trees = stored_trees(spark, data_dir, pm)
-    margin = trees.margin(feature_values(cust))
+    margin = trees.margin()
     out = cust.withColumn("margin", margin).withColumn("churn_probability", sigmoid(F.col("margin")))
     return out.withColumn("predicted", predicted_class(F.col("churn_probability")))
 
@@ -122,7 +118,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     cust, pm = _scored_features(spark, data_dir)
     trees = stored_trees(spark, data_dir, pm)
     logit = cust.withColumn("churn_probability", logistic_probability(stored.logistic(pm)))
-    boosted = cust.withColumn("churn_probability", trees.probability(feature_values(cust)))
+    boosted = cust.withColumn("churn_probability", trees.probability())
     parts = []
     for name, scored in (("logistic", logit), ("boosted_trees", boosted)):
         scored = scored.withColumn("predicted", predicted_class(F.col("churn_probability")))
@@ -133,7 +129,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     cust, pm = _scored_features(spark, data_dir)
     trees = stored_trees(spark, data_dir, pm)
-    return trees.with_shap(cust, feature_values(cust), FEATURES) \
+    return trees.with_shap(cust, FEATURES) \
         .select("customer_id", "expected_value", *[f"shap_{f}" for f in FEATURES])
 
 
@@ -152,6 +148,7 @@ def explain_importance(values: DataFrame) -> DataFrame:
 
 
 MATRIX_TABLE = "decision_matrix_fixed"
+MATRIX_INPUTS = ("invoice_lines", "model_params", "tree_nodes")
 SEGMENT_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                    "rfm_score", "cluster", "segment")
 
@@ -165,20 +162,23 @@ def decision_matrix_plan(spark: SparkSession, data_dir: str, lines: DataFrame |
     named = segments.label_segments(clustered)
     labelled = label_churn(named, rfm.latest_invoice_ts(lines))
     trees = stored_trees(spark, data_dir, pm)
-    probs = materialize(labelled.withColumn("churn_probability", trees.probability(feature_values(labelled))))
+    probs = materialize(labelled.withColumn("churn_probability", trees.probability()))
     acted = decisions.recommend_actions(probs, decisions.ltv_median(probs))
     return acted.select(*MATRIX_COLUMNS)
 
 
 def decision_matrix_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix, replace the stored copy and return the stored rows."""
-    return sinks.publish(decision_matrix_plan(spark, data_dir), work_path(spark, MATRIX_TABLE, data_dir))
+    inputs = tables.files_version(spark, data_dir, MATRIX_INPUTS)  # before reading: later changes call for a new matrix
+    return sinks.publish(decision_matrix_plan(spark, data_dir), work_path(spark, MATRIX_TABLE, data_dir),
+                         built_from=inputs)
 
 
 def stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matrix as last stored for this data folder, built first if there is none."""
+    """The matrix as last stored for this data folder, built anew if its input files have changed since."""
     try:
-        path = sinks.current_version(spark, work_path(spark, MATRIX_TABLE, data_dir))
+        path = sinks.current_version(spark, work_path(spark, MATRIX_TABLE, data_dir),
+                                     built_from=tables.files_version(spark, data_dir, MATRIX_INPUTS))
         return sinks.read_decision_matrix(spark, path)
     except sinks.NotReadyError:
         return decision_matrix_fixed(spark, data_dir)
@@ -186,63 +186,64 @@ def stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every customer's RFM scores with the segment of the nearest stored centre, and return the stored rows."""
-    matrix = decision_matrix_plan(spark, data_dir)
+    matrix = stored_matrix(spark, data_dir)
     return sinks.publish(matrix.select(*SEGMENT_COLUMNS), work_path(spark, "rfm_segment_table", data_dir))
 
 
 def write_decision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix as CSV and as Parquet and return both copies as read back, told apart by ``format``."""
-    matrix = decision_matrix_fixed(spark, data_dir)
-    path = work_path(spark, "decision_matrix_export", data_dir)
+    matrix = stored_matrix(spark, data_dir)
     copies = []
     for fmt in ("csv", "parquet"):
-        sinks.write_decision_matrix(matrix, f"{path}/{fmt}", fmt)
-        copies.append(sinks.read_decision_matrix(spark, f"{path}/{fmt}", fmt).select(F.lit(fmt).alias("format"), "*"))
+        path = f'{work_path(spark, "decision_matrix_export", data_dir)}/{fmt}'
+        sinks.publish(matrix, path, fmt)
+        stored_copy = sinks.read_decision_matrix(spark, sinks.current_version(spark, path), fmt)
+        copies.append(stored_copy.select(F.lit(fmt).alias("format"), "*"))
     return copies[0].unionByName(copies[1])
 
 
 def value_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = decision_matrix_fixed(spark, data_dir)
+    dm = stored_matrix(spark, data_dir)
     return decisions.value_risk_bands(dm, decisions.ltv_median(dm))
 
 
 def value_risk_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = decision_matrix_fixed(spark, data_dir)
+    dm = stored_matrix(spark, data_dir)
     return decisions.value_risk_bands(dm, decisions.ltv_median(dm, approx=True, accuracy=10_000))
 
 
 def recommend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = decision_matrix_fixed(spark, data_dir).drop("action_code", "action_label", "action")
+    dm = stored_matrix(spark, data_dir).drop("action_code", "action_label", "action")
     return decisions.recommend_actions(dm, decisions.ltv_median(dm)).select(
         "customer_id", "action_code", "action_label")
 
 
 def action_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.action_codes(decision_matrix_fixed(spark, data_dir))
+    return decisions.action_codes(stored_matrix(spark, data_dir))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.segment_counts(decision_matrix_fixed(spark, data_dir))
+    return decisions.segment_counts(stored_matrix(spark, data_dir))
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.action_counts(decision_matrix_fixed(spark, data_dir))
+    return decisions.action_counts(stored_matrix(spark, data_dir))
 
 
 def retain_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.retain_list(decision_matrix_fixed(spark, data_dir), n=20)
+    return decisions.retain_list(stored_matrix(spark, data_dir), n=20)
 
 
 def retain_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.retain_list(decision_matrix_fixed(spark, data_dir), n=None)
+    return decisions.retain_list(stored_matrix(spark, data_dir), n=None)
 
 
 def retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.retention_kpis(decision_matrix_fixed(spark, data_dir), n=20)
+    return decisions.retention_kpis(stored_matrix(spark, data_dir), n=20)
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions.risk_tiers(decision_matrix_fixed(spark, data_dir))
+    return decisions.risk_tiers(stored_matrix(spark, data_dir))
 
 
 def answer_lookups(lookups: DataFrame, matrix: DataFrame, trees: TreeEnsemble) -> DataFrame:
@@ -255,8 +256,7 @@ def answer_lookups(lookups: DataFrame, matrix: DataFrame, trees: TreeEnsemble) -
                       F.col("frequency").alias("_f"), F.col("monetary").alias("_m"), F.lit(True).alias("_hit"))
     joined = lookups.select("lookup_id", "customer_id").join(m, "customer_id", "left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
-    prob = trees.probability({"frequency": F.col("_f").cast("double"), "monetary": F.col("_m"),
-                              "predicted_ltv": F.col("predicted_ltv")})
+    prob = trees.probability({"frequency": "_f", "monetary": "_m"})
     return joined.select(
         "lookup_id", "customer_id",
         F.when(found, F.lit(None).cast("string")).otherwise(F.lit("Customer not found")).alias("error"),
@@ -266,7 +266,7 @@ def answer_lookups(lookups: DataFrame, matrix: DataFrame, trees: TreeEnsemble) -
 
 
 def lookup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = decision_matrix_fixed(spark, data_dir)
+    dm = stored_matrix(spark, data_dir)
     trees = stored_trees(spark, data_dir)
     return answer_lookups(tables.read_customer_lookups(spark, data_dir), dm, trees)
 

@@ -6,6 +6,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keepwise.sources import schemas
 
@@ -28,22 +29,39 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"unsupported format: {fmt}")
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read what :func:`write_table` wrote."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
+    return reader.parquet(path)
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", built_from: str = "") -> DataFrame:
     """Store ``df`` as the current version of the job table at ``path`` and return the stored copy.
 
     Each call writes a version folder of its own and then points
     ``path/current`` to it, so results read from earlier versions stay valid.
+    ``built_from`` names the state of the input, by which a later reader can
+    tell whether the table is still up to date.
     """
     spark, version = df.sparkSession, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    write_table(df, f"{path}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{path}/current")
-    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+    write_table(df, f"{path}/{version}", fmt)
+    spark.createDataFrame([(f"{version} {built_from}",)], "version string").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/current")
+    return read_table(spark, f"{path}/{version}", df.schema, fmt)
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """Folder of the version that :func:`publish` stored last; :class:`NotReadyError` if there is none."""
+def current_version(spark: SparkSession, path: str, built_from: str | None = None) -> str:
+    """Folder of the version that :func:`publish` stored last.
+
+    :class:`NotReadyError` if there is none, or if it wasn't built from ``built_from``.
+    """
     try:
-        return f"{path}/{spark.read.text(f'{path}/current').first()[0]}"
+        version, _, source = spark.read.text(f"{path}/current").first()[0].partition(" ")
+        if built_from not in (None, source):
+            raise NotReadyError(f"the table at {path} was built from other input")
+        return f"{path}/{version}"
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise NotReadyError(f"no stored table at {path}") from exc
@@ -65,11 +83,7 @@ def write_decision_matrix(matrix: DataFrame, path: str, fmt: str = "parquet") ->
 def read_decision_matrix(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load the stored decision matrix; raise :class:`NotReadyError` if missing or empty."""
     try:
-        if fmt == "csv":
-            matrix = (spark.read.schema(schemas.DECISION_MATRIX).option("header", True)
-                      .option("encoding", "UTF-8").option("escape", '"').csv(path))
-        else:
-            matrix = spark.read.schema(schemas.DECISION_MATRIX).parquet(path)
+        matrix = read_table(spark, path, schemas.DECISION_MATRIX, fmt)
         empty = matrix.isEmpty()
     except Exception as exc:  # a missing path surfaces as an analysis error
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepwise.sources import schemas
 
@@ -28,6 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def files_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short text that changes whenever a file of the named tables is added, removed or rewritten.
+
+    Only names, sizes and times of the files are looked at.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True) \
+        .load([table_path(data_dir, name) for name in names])
+    count, mixed = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(mixed or 0) & (1 << 64) - 1:016x}"
+
+
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 

@@ -244,7 +244,7 @@ def test_fitted_trees_convert_to_the_same_probabilities(spark):
     model = models.fit_boosted_trees(df, trees=5, depth=3)
     ours = TreeEnsemble(models.gbt_tree_rows(model), 0.0)
     scored = models.gbt_probability(model, df).withColumn(
-        "ours", ours.probability({f: F.col(f) for f in models.FEATURES})).collect()
+        "ours", ours.probability()).collect()
     for r in scored:
         assert r.ours == pytest.approx(r.churn_probability, abs=1e-12)
 

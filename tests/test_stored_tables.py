@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepwise.plans import fixed, requests, trained
 from keepwise.session import work_path
@@ -48,3 +49,27 @@ def test_scores_from_a_saved_bundle(spark, sf_small, tmp_path):
     assert dict(zip(scored.request_id, scored.error.fillna(""))) == dict(zip(usual.request_id, usual.error.fillna("")))
     with pytest.raises(sinks.NotReadyError, match="trees"):
         trained.score_with_bundle(spark.range(1), bundle.load(spark, str(tmp_path / "nothing")))
+
+
+def test_dashboard_jobs_share_one_matrix_until_lines_arrive(spark, sf_small, tmp_path, monkeypatch):
+    for name in fixed.MATRIX_INPUTS:
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    built, build = [], fixed.decision_matrix_plan
+    monkeypatch.setattr(fixed, "decision_matrix_plan", lambda *args: built.append(args) or build(*args))
+    data_dir = str(tmp_path)
+    before = fixed.retention_kpis(spark, data_dir).first()["total_customers"]
+    assert fixed.segment_counts(spark, data_dir).agg({"customers": "sum"}).first()[0] == before
+    assert len(built) == 1
+    lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
+    known = fixed.stored_matrix(spark, data_dir).first()["customer_id"]
+    # A made-up customer who buys what a known one bought.
+    lines.where(lines.customer_id.cast("double") == known).withColumn("customer_id", F.lit("999999999.0")) \
+        .write.mode("append").parquet(f"{data_dir}/invoice_lines.parquet")
+    assert fixed.retention_kpis(spark, data_dir).first()["total_customers"] == before + 1
+    assert len(built) == 2
+
+
+def test_an_earlier_export_stays_readable(spark, sf_small):
+    first = fixed.write_decision_matrix(spark, sf_small)
+    second = fixed.write_decision_matrix(spark, sf_small)
+    assert first.count() == second.count() > 0
