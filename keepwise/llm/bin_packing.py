@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from keepwise.llm.columns import slices
+from keepwise.llm.pieces import PIECES
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]*")  # as the pattern sees them: Python's \s also takes four control characters
+MAX_ENCODED = 100_000
+"""Characters that the tokenizer gets at once, unless more of them belong together."""
 BLOCK_TOKENS = 2_000_000
 """Tokens packed together, which bounds a task's memory."""
 SCHEMA = ("sequence_id long, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -19,13 +26,40 @@ SCHEMA = ("sequence_id long, input_ids binary, position_ids binary, cu_seqlens a
 
 
 @functools.cache
-def load_ranks(path: str):
+def load_ranks(path: str, pattern: str = SPLIT_PATTERN):
     """The ``tiktoken`` encoding of a rank file, without special tokens."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path + pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(path: str, text: str) -> np.ndarray:
+    """Ids of ``text``, which reaches the tokenizer in parts that it would tell apart anyway.
+
+    Its pattern can't get through very long runs of blanks, so these are
+    encoded as the one piece that the pattern makes of them.
+    """
+    encoding = load_ranks(path)
+    if len(text) <= MAX_ENCODED:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    made, at, end = [], 0, 0
+    for piece in PIECES.finditer(text):
+        if piece.end() - at > MAX_ENCODED and end > at:
+            made.append(encoding.encode_to_numpy(text[at:end], disallowed_special=()))
+            at = end
+        end = piece.end()
+        if end - at > MAX_ENCODED:
+            blanks = _BLANKS.match(text, at, end).end() - at
+            if at + blanks < end:  # a blank just before other characters is a piece of its own or starts theirs
+                blanks = max(0, blanks - 1)
+            if blanks:
+                made.append(load_ranks(path, r"[\s\S]+").encode_to_numpy(text[at:at + blanks], disallowed_special=()))
+            made.append(encoding.encode_to_numpy(text[at + blanks:end], disallowed_special=()))
+            at = end
+    made.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(made)
 
 
 class RoomTree:
@@ -94,9 +128,9 @@ def pack_matrix(docs: DataFrame, ranks_file: str, end_id: int = 50256, capacity:
         wide = "<u2" if max(encoding.max_token_value, end_id) < 1 << 16 else "<u4"
         row = TaskContext.get().partitionId() << 40
         names, encoded, size = [], [], 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, [1], 16 << 20)):
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(value or "", disallowed_special=()), end_id).astype(wide)
+                ids = np.append(encode(ranks_file, value or ""), end_id).astype(wide)
                 names.append(name)
                 encoded.append(ids)
                 size += len(ids)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepwise.llm.columns import store
+
 PIVOTS = 16
 QUERY_BLOCK = 20_000
 """Queries, about, that one pass over the candidates answers; they are broadcast."""
@@ -32,7 +34,8 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> D
     its own id; equal scores rank by smaller id; a query with fewer than ``k``
     candidates gets all.  Vectors meet only those of their own length.
 
-    Queries come in blocks of bounded size, each sent to all candidates.  In a
+    Queries come in blocks of bounded size, sent to all candidates one after
+    another; each block's result is stored before the next is read.  In a
     task, distances to pivots bound each candidate's distance from below and
     so its product from above; products are worked out in the order of these
     bounds until no bound left can reach the ``k``-th best.
@@ -56,7 +59,8 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> D
                     pa.array(np.concatenate([i for _, i in kept])), pa.array(np.concatenate([s for s, _ in kept]))],
                     names=["query_id", "id", "score"])
 
-        part = candidates.mapInArrow(search, "query_id long, id long, score long")
+        part = store(candidates.mapInArrow(search, "query_id long, id long, score long"))
+        shared.destroy()
         found = part if found is None else found.union(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \

@@ -197,3 +197,16 @@ def test_perspectives_cut_by_messages(spark, monkeypatch):
     for conv, n in ((None, 10), (1, 9)):
         text = "".join(r.text for r in sorted(got, key=lambda r: r.part) if r.conv_id == conv)
         assert [line for line in text.split("<|im_end|>\n") if line] == [f"<|im_start|>assistant\nm{i}" for i in range(n)]
+
+
+def test_long_texts_encode_in_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    whole, draw = bin_packing.load_ranks(path), random.Random(1)
+    bits = ["a", "Word", "'s", " ", "  ", " " * 24, "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "é", "中文", "🙂", "42", "|"]
+    monkeypatch.setattr(bin_packing, "MAX_ENCODED", 12)
+    for _ in range(3000):
+        text = "".join(draw.choices(bits, k=draw.randint(1, 30)))
+        assert bin_packing.encode(path, text).tolist() == whole.encode(text, disallowed_special=()), repr(text)
+    monkeypatch.setattr(bin_packing, "MAX_ENCODED", 100_000)
+    assert len(bin_packing.encode(path, " " * 2_000_000 + "x")) == 2_000_000
+    assert len(bin_packing.encode(path, "a" * 2_000_000)) == 500_000
