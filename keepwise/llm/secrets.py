@@ -6,7 +6,8 @@ import binascii
 import codecs
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,22 +17,31 @@ from keepwise.llm.columns import add_columns
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
+_NAMES = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
+_NESTED = re.compile(r"(%)((25){3,})(?=[0-9A-Fa-f]{2})"), re.compile(r"(\\)((u005[cC]){3,})(?=u[0-9A-Fa-f]{4})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[>\x20\t]*([A-Za-z0-9+/_-]++={0,2})(?=[\x20\t]*(?:\r?\n|\Z))")
 _SEPARATOR = re.compile(r"[+/]")
 _URL_SAFE = str.maketrans("-_", "+/")
 
+_BLANKS = re.compile(rb" {17,}")
+
+PART, OVERLAP = 1 << 20, 1 << 16
+"""Bytes of decompressed data that are looked at together, and how many of them again with the next."""
+
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
 
 def plain_secrets(text: str) -> list[Span]:
     """Secrets that ``text`` shows as it is."""
-    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    lower, found = text.lower(), []
+    if any(name in lower for name in _NAMES):  # much faster than trying the pattern at every character
+        found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     return found
@@ -40,30 +50,39 @@ def plain_secrets(text: str) -> list[Span]:
 def all_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of ``text`` itself, and of it and every layer encoded in it, as spans of ``text``, sorted.
 
-    Layers wait in a worklist.  Each is scanned, and what decodes in it joins
-    the list, until nothing new turns up; a layer seen before isn't opened
-    again, unless it comes from another place.  A secret that spans characters of a layer gets the range of
-    ``text`` that these characters were decoded from.
+    Layers wait in a worklist.  Each is scanned, and what decodes in it comes
+    next, until nothing new turns up; a layer seen before isn't opened again,
+    unless it comes from another place.  A secret that spans characters of a
+    layer gets the range of ``text`` that these characters were decoded from.
+    Only the layers around the current one are held at a time.
     """
     plain = sorted(plain_secrets(text))
-    spans, seen = set(plain), {(text, 0, len(text))}
-    waiting: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
+    spans, seen = set(plain), {(hash(text), len(text), 0, len(text))}
+    waiting: list[tuple[Iterator, np.ndarray | None, np.ndarray | None]] = [(_layers(text), None, None)]
     while waiting:
-        layer, starts, ends = waiting.pop()
-        for inner, froms, tos in _layers(layer):
-            if starts is not None:
-                froms, tos = starts[froms], ends[tos - 1]
-            place = inner, int(froms[0]), int(tos[-1])
-            if place in seen:
-                continue
+        layers, starts, ends = waiting[-1]
+        inner, froms, tos = next(layers, (None, None, None))
+        if inner is None:
+            waiting.pop()
+            continue
+        if not inner:
+            continue
+        if starts is not None:
+            froms, tos = starts[froms], ends[tos - 1]
+        place = hash(inner), len(inner), int(froms[0]), int(tos[-1])
+        if place not in seen:
             seen.add(place)
             spans.update((int(froms[a]), kind, int(tos[b - 1])) for a, kind, b in plain_secrets(inner))
-            waiting.append((inner, froms, tos))
+            waiting.append((_layers(inner), froms, tos))
     return plain, sorted(spans)
 
 
 def _layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """What ``text`` decodes to, with the start and end in ``text`` that each character comes from."""
+    for nested in _NESTED:  # escapes of escapes of escapes lose half of their layers at once
+        if nested.search(text):
+            yield from _replaced(text, nested, lambda m: m[1] + m[2][:len(m[2]) // len(m[3]) // 2 * len(m[3])])
+            return
     if "%" in text:
         yield from _replaced(text, _URL, lambda m: binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace"))
     if "\\" in text:
@@ -145,7 +164,7 @@ def _payloads(value: str) -> Iterator[tuple[str, int]]:
             yield inner, first
         for part, cut in zip(parts, cuts):
             if _has_header(data[cut:cut + 3]):
-                for inner in _unpacked(_decompressed(data[cut:])):
+                for inner in _unpacked(data[cut:]):
                     yield inner, part
 
 
@@ -156,11 +175,41 @@ def _readable(data: bytes) -> bool:
 
 
 def _unpacked(data: bytes) -> Iterator[str]:
-    seen = set()  # compressed data can hold itself
-    while data and data not in seen:
-        seen.add(data)
-        yield from _texts(data)
-        data = _decompressed(data)
+    """Texts that compressed ``data`` holds, down to the last layer of compression, in parts of bounded size."""
+    seen: set[int] = set()  # compressed data can hold itself
+    for depth in count(1):
+        stream: Iterable[bytes] = [data]
+        for _ in range(depth):
+            stream = _decompressed(stream)
+        first = next(iter(stream), b"")
+        if not first or hash(first) in seen:
+            return
+        seen.add(hash(first))
+        for part in _overlapping(chain([first], stream)):
+            yield from _texts(part)
+        if not _has_header(first):
+            return
+
+
+def _overlapping(stream: Iterable[bytes]) -> Iterator[bytes]:
+    """Parts of ``PART`` bytes, about, each starting with the end of the one before.
+
+    Long runs of blanks are shortened, so what makes a secret never needs more than the overlap.
+    """
+    held, new = b"", False
+    for piece in stream:
+        held, new = held + piece, True
+        if len(held) >= PART:
+            held = _BLANKS.sub(b" " * 16, held)
+            if len(held) < PART // 2:
+                continue
+            yield held
+            # A part starts after a blank, or else at a whole group of four base64 characters.
+            at = len(held) - OVERLAP
+            cut = held.find(b" ", at, at + OVERLAP // 2)
+            held, new = held[cut + 1 if cut >= 0 else at - at % 4:], False
+    if new:
+        yield held
 
 
 def _texts(data: bytes) -> Iterator[str]:
@@ -176,22 +225,32 @@ def _has_header(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 0x8F == 8 and (data[0] << 8 | data[1]) % 31 == 0
 
 
-def _decompressed(data: bytes) -> bytes:
-    """What gzip or zlib data holds, as far as it is intact; nothing if ``data`` has neither header."""
-    parts = []
-    while _has_header(data):
-        stream = zlib.decompressobj(wbits=47)  # either header
-        try:
-            for at in range(0, len(data), 4096):
-                parts.append(stream.decompress(data[at:at + 4096]))
-                if stream.eof:
+def _decompressed(stream: Iterable[bytes]) -> Iterator[bytes]:
+    """What gzip or zlib data holds, as far as it is intact; nothing if it has neither header."""
+    source, data = iter(stream), b""
+    while True:
+        while len(data) < 3 and (more := next(source, b"")):
+            data += more
+        if not _has_header(data):
+            return
+        unpack = zlib.decompressobj(wbits=47)  # either header
+        while not unpack.eof:
+            if not data:
+                data = next(source, b"")
+                if not data:
+                    return
+            now, data = data[:4096], data[4096:]
+            while now:
+                try:
+                    found = unpack.decompress(now, PART // 4)
+                except zlib.error:
+                    return
+                if found:
+                    yield found
+                now = unpack.unconsumed_tail
+                if unpack.eof:
                     break
-        except zlib.error:
-            break
-        if not stream.eof:
-            break
-        data = stream.unused_data + data[at + 4096:]  # gzip files may follow each other
-    return b"".join(parts)
+        data = unpack.unused_data + data  # gzip files may follow each other
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
