@@ -2,13 +2,19 @@
 
 The model predicts a word from the one before it.  A pair seen in training has
 its Good-Turing discounted share; any other falls back to the word's own
-probability, scaled so that all words after a history add up to one.  Words
-outside the ``VOCABULARY`` most frequent ones are one symbol to the pairs, and
-a last step tells them apart by their counts, with one place for all words
-never seen.
+probability, scaled so that all words after a history add up to one.  A word's
+own probability is its count and a half; all words never seen have one place.
+
+So the log probability of a text is a sum: of each word's own, of each
+history's back-off weight, and, for pairs seen in training, of what they gain
+over that.  Frequent words and pairs are known to every task; the gains of the
+others lie in buckets of pairs, and their words in a table to join.  That split
+only saves shuffling: no word is left out or merged with others.
 
 Pairs travel as packed arrays, a row for each slice of documents and bucket of
 pairs, because a row per pair would take several times the corpus on disk.
+Words and pairs go by hashes: of 64 bits for words, and of 48 bits for the
+million pairs or so of a bucket, which mistakes about one pair in 10^8.
 """
 
 from __future__ import annotations
@@ -20,14 +26,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwise.llm.columns import slices, store
+from keepwise.llm.columns import store
 
-VOCABULARY = 200_000
-"""Most frequent words that the pairs tell apart, which bounds what is broadcast."""
+FREQUENT_WORDS = 200_000
+FREQUENT_PAIRS = 65_536
+"""How many words and, at most, pairs are broadcast."""
 SLICE_TOKENS = 1_000_000
 BUCKET_TOKENS = 2_000_000
 """Tokens that a task gathers before it sends them on, and that a bucket of pairs holds, about."""
@@ -35,103 +43,211 @@ DISCOUNTED = 5
 """Pairs seen more often than this keep their whole count."""
 END = ""
 _NO_ID = -(1 << 63)  # stands in for a missing id, as packed arrays hold no nulls
-_SPREAD = 16  # buckets over which the pairs of one history are spread
+_HASHED = np.uint64(1 << 63)  # marks the code of a word that isn't listed
+_PAIRS = "bucket long, keys binary, histories binary, counts binary, words binary"
 
 
-def words(text: str | None) -> list[bytes]:
-    """Runs of anything but ASCII blanks, A-Z lowered."""
-    return (text or "").encode().lower().split()
+def words(text: bytes | None) -> Iterator[list[bytes]]:
+    """Runs of anything but ASCII blanks, A-Z lowered, at most ``SLICE_TOKENS`` at a time."""
+    rest = (text or b"").lower()
+    while rest:
+        found = rest.split(None, SLICE_TOKENS)
+        rest = found.pop() if len(found) > SLICE_TOKENS else b""
+        yield found
 
 
 @dataclass
 class Vocabulary:
-    """What a task needs to know of single words; symbol 0 stands for all words that aren't listed."""
+    """What every task knows of single words: the listed ones have places from 1 on, the end of a text the last."""
 
-    symbols: dict[bytes, int]
-    counts: np.ndarray  # by symbol; the end of a text has the last
+    places: dict[bytes, int]
+    counts: np.ndarray  # by place
     tokens: int
     types: int
-    rare_types: int
 
     @property
     def end(self) -> int:
         return len(self.counts) - 1
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the add-half share of words with these counts."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts by themselves."""
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.types + 1))
+
+    def codes(self, found: list[bytes]) -> np.ndarray:
+        """The place of each listed word, and a hash of each other one."""
+        codes = np.fromiter(map(self.places.get, found, repeat(0)), np.uint64, len(found))
+        others = np.flatnonzero(codes == 0)
+        codes[others] = np.array([xxhash.xxh3_64_intdigest(found[i]) for i in others.tolist()], np.uint64) | _HASHED
+        return codes
 
-    def single(self) -> np.ndarray:
-        """Probability of each symbol by itself; unlisted words get the share of those seen, and a half more."""
-        more = self.counts.astype(float)
-        more[0] += 0.5
-        more[-1] = max(more[-1], 0.5)
-        return more / more.sum()
+    def buckets(self, histories: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Bucket of each pair: one for each history, or for frequent ones as many as their count asks for."""
+        spread = (1 + self.counts * 8 // BUCKET_TOKENS).astype(np.uint64)
+        part = _mixed(following) % spread[_places(histories)]
+        return (_mixed(histories + (part << np.uint64(32))) >> np.uint64(8)) % np.uint64(self.n_buckets)
+
+    @property
+    def n_buckets(self) -> int:
+        return 1 + self.tokens // BUCKET_TOKENS
 
 
 @dataclass
 class KatzModel:
     vocabulary: Broadcast
-    words: DataFrame  # word, count: unlisted words of the training texts
-    pairs: DataFrame  # bucket, keys, counts: sorted pairs and how often they were seen
-    shares: Broadcast  # discounts by count; by symbol: log10 of the back-off weight and of the scale of seen pairs
-    buckets: int
+    pairs: DataFrame  # a row per bucket: sorted pairs, their histories, how often they and their second words were seen
+    weights: Broadcast  # discounts by count; by place, what _weights gives
+    frequent: Broadcast  # sorted keys of the most frequent pairs, and their gains
+
+
+def _places(codes: np.ndarray) -> np.ndarray:
+    """Places of listed words, 0 for others."""
+    return np.where(codes < _HASHED, codes, 0).astype(np.int64)
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ (codes >> np.uint64(32))
+
+
+def _keys(histories: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return _mixed(_mixed(histories) + following) >> np.uint64(16)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(documents, pairs) of many texts at once: a pair is its two symbols in one number, an entry per token."""
-    ids, pairs, size = [], [], 0
+def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
+    """(ids, lengths, histories, codes) of many texts at once: an id and a length for each text, a code for each token."""
+    ids, lengths, codes, pending, size = [], [], [], [], 0
+
+    def made() -> tuple[np.ndarray, ...]:
+        every = np.concatenate([*codes, vocabulary.codes(pending)])
+        # Each text ends with the end, which is what the first word of the next one follows.
+        before = np.concatenate([np.array([vocabulary.end], np.uint64), every[:-1]])
+        return np.array(ids, np.int64), np.array(lengths, np.int64), before, every
+
     for batch in batches:
-        for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            listed = words(text)
-            symbols = np.empty(len(listed) + 2, np.int64)
-            symbols[0] = symbols[-1] = vocabulary.end
-            symbols[1:-1] = np.fromiter(map(vocabulary.symbols.get, listed, repeat(0)), np.int64, len(listed))
-            ids.append((name, len(listed) + 1))
-            pairs.append(symbols[:-1] << 20 | symbols[1:])
-            size += len(listed) + 1
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            length = 1
+            for found in words(text):
+                length += len(found)
+                pending += found
+                if len(pending) >= SLICE_TOKENS:
+                    codes.append(vocabulary.codes(pending))
+                    pending = []
+            pending.append(b"")
+            ids.append(name)
+            lengths.append(length)
+            size += length
             if size >= SLICE_TOKENS:
-                yield np.repeat(*np.array(ids).T), np.concatenate(pairs)
-                ids, pairs, size = [], [], 0
-    if pairs:
-        yield np.repeat(*np.array(ids).T), np.concatenate(pairs)
+                yield made()
+                ids, lengths, codes, pending, size = [], [], [], [], 0
+    if ids:
+        yield made()
 
 
-def _by_bucket(pairs: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Where in ``pairs`` the entries of each bucket are."""
-    mixed = ((pairs >> 20) * _SPREAD + pairs % _SPREAD).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bucket = (mixed >> np.uint64(33)) % np.uint64(buckets)
+def _by_bucket(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where the entries of each bucket are."""
     order = np.argsort(bucket.astype(np.uint16 if buckets < 65536 else np.uint32), kind="stable")
     ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
     return ((b, at) for b, at in enumerate(np.split(order, ends[:-1])) if len(at))
 
 
-def _packed(pairs: np.ndarray) -> bytes:
-    """Pairs in five bytes each."""
-    return np.ascontiguousarray(pairs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5].T).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Eight-byte values, all first bytes before all second ones, so that compression drops bytes that are all alike."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _joined(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(_unpacked(data, kind) for data in column.to_pylist())])
+
+
+def _batch(names: str, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names.split())
+
 
+def _counted_pairs(histories: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs: histories, second words, counts."""
+    _, at, counts = np.unique(_keys(histories, following), return_index=True, return_counts=True)
+    return histories[at], following[at], counts
 
-def _unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(5, -1).T
-    return out.view("<i8").ravel()
 
+def _pair_rows(vocabulary: Vocabulary, histories: np.ndarray, following: np.ndarray, counts: np.ndarray,
+               seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows for the buckets of these pairs; ``seen``: how often each second word was seen."""
+    columns = [_keys(histories, following), histories, counts, seen]
+    return _batch("bucket keys histories counts words", [
+        (b, *(_packed(c[at]) for c in columns))
+        for b, at in _by_bucket(vocabulary.buckets(histories, following), vocabulary.n_buckets)])
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
+def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS,
+             frequent_pairs: int = FREQUENT_PAIRS) -> KatzModel:
+    """Learn from all rows of ``texts``; a null text is empty, and no rows leave every word equally new.
 
-def fit_katz(texts: DataFrame, text: str = "text", vocabulary: int = VOCABULARY) -> KatzModel:
-    """Learn from all rows of ``texts``; a null text is empty, and no rows leave every word equally new."""
+    ``frequent_words`` and ``frequent_pairs`` bound what is broadcast; they don't change the model.
+    """
     spark = texts.sparkSession
     rows = texts.select(F.lit(0).cast("long"), F.col(text))
+    known = spark.sparkContext.broadcast(_vocabulary(rows, frequent_words))
+
+    def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, histories, codes in _slices(batches, known.value):
+            listed = codes < _HASHED
+            histories, following, counts = _counted_pairs(histories[listed], codes[listed])
+            yield from _pair_rows(known.value, histories, following, counts, known.value.counts[_places(following)])
+
+    def other_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, histories, codes in _slices(batches, known.value):
+            other = codes >= _HASHED
+            columns = _counted_pairs(histories[other], codes[other])
+            bucket = _mixed(columns[1]) % np.uint64(known.value.n_buckets)
+            yield from _batch("place histories following counts", [
+                (b, *(_packed(c[at]) for c in columns)) for b, at in _by_bucket(bucket, known.value.n_buckets)])
+
+    def with_word_counts(group: pa.Table) -> pa.Table:
+        """All pairs that end in these words, so that their counts add up to the words' own."""
+        histories, following = (_joined(group[c], np.uint64) for c in ("histories", "following"))
+        counts = _joined(group["counts"])
+        found, at = np.unique(following, return_inverse=True)
+        seen = np.bincount(at, counts, len(found)).astype(np.int64)[at]
+        return pa.Table.from_batches(_pair_rows(known.value, histories, following, counts, seen))
 
+    def merge(group: pa.Table) -> pa.Table:
+        keys, first, at = np.unique(_joined(group["keys"]), return_index=True, return_inverse=True)
+        counts = np.bincount(at, _joined(group["counts"]), len(keys)).astype(np.int64)
+        row = (group["bucket"][0].as_py(), _packed(keys), _packed(_joined(group["histories"])[first]),
+               _packed(counts), _packed(_joined(group["words"])[first]))
+        return pa.Table.from_batches(_batch("bucket keys histories counts words", [row]))
+
+    # The counts of words that aren't listed are met in one place first.
+    others = rows.mapInArrow(other_pairs, "place long, histories binary, following binary, counts binary") \
+        .groupBy("place").applyInArrow(with_word_counts, _PAIRS)
+    pairs = store(rows.mapInArrow(listed_pairs, _PAIRS).union(others).groupBy("bucket").applyInArrow(merge, _PAIRS))
+    weights = spark.sparkContext.broadcast(_fitted_weights(pairs, known))
+    least = known.value.tokens / frequent_pairs  # so at most that many pairs are seen so often
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, gains, counts in _gains(batches, known.value, weights.value):
+            often = counts >= least
+            yield pa.RecordBatch.from_pydict({"key": keys[often], "gain": gains[often]})
+
+    top = pairs.mapInArrow(frequent, "key long, gain double").toArrow()
+    order = np.argsort(top["key"].to_numpy())
+    return KatzModel(known, pairs, weights, spark.sparkContext.broadcast(
+        (top["key"].to_numpy()[order], top["gain"].to_numpy()[order])))
+
+
+def _vocabulary(rows: DataFrame, listed: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for value in batch.column(1).to_pylist():
-                counts.update(words(value))
+            for value in batch.column(1).cast(pa.binary()).to_pylist():
+                for found in words(value):
+                    counts.update(found)
                 counts[b""] += 1
                 if len(counts) > 250_000:
                     yield counted(counts)
@@ -145,72 +261,78 @@ def fit_katz(texts: DataFrame, text: str = "text", vocabulary: int = VOCABULARY)
     every = store(rows.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count")))
     tokens, types, ends = every.agg(F.sum("count"), F.count("word"),
                                     F.sum(F.when(F.col("word") == END, F.col("count")))).first()
-    named = every.where(F.col("word") != END)
-    top = named.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow()
-    last = top.slice(max(top.num_rows - 1, 0)).to_pylist()
-    rare = named.where((F.col("count") < last[0]["count"]) | ((F.col("count") == last[0]["count"])
-                                                              & (F.col("word") > last[0]["word"]))) if last else named
-    counts = np.array([0, *top["count"].to_pylist(), ends or 0], np.int64)
-    counts[0] = (tokens or 0) - counts.sum()
-    listed = Vocabulary({w.encode(): i for i, w in enumerate(top["word"].to_pylist(), 1)}, counts, tokens or 0, types,
-                        max(types - len(counts) + 1, 0))
-    known = spark.sparkContext.broadcast(listed)
-    buckets = 1 + listed.tokens // BUCKET_TOKENS
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pairs in _slices(batches, known.value):
-            keys, seen = np.unique(pairs, return_counts=True)
-            made = [(b, _packed(keys[at]), seen[at].astype("<i4").tobytes()) for b, at in _by_bucket(keys, buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)], names=["bucket", "keys", "counts"])
+    top = every.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(listed).toArrow()
+    places = {w.encode(): i for i, w in enumerate([*top["word"].to_pylist(), END], 1)}
+    return Vocabulary(places, np.array([0, *top["count"].to_pylist(), ends or 0], np.int64), tokens or 0, types)
 
-    def merge(group: pa.Table) -> pa.Table:
-        keys, seen = _merged([_unpacked(k) for k in group["keys"].to_pylist()],
-                             [np.frombuffer(c, "<i4") for c in group["counts"].to_pylist()])
-        return pa.table({"bucket": group["bucket"].slice(0, 1), "keys": [_packed(keys)],
-                         "counts": [seen.astype("<i8").tobytes()]})
 
-    schema = "bucket long, keys binary, counts binary"
-    pairs = store(rows.mapInArrow(pair_counts, schema).groupBy("bucket").applyInArrow(merge, schema))
-    return KatzModel(known, rare, pairs, spark.sparkContext.broadcast(_weights(pairs, known)), buckets)
+def _weights(kept: np.ndarray, covered: np.ndarray, counts: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each history's back-off weight, and of what its seen pairs gain before their own counts and words.
 
+    ``kept``: its discounted counts; ``covered``: the probability of the words
+    seen after it by themselves; ``unseen``: that of a word never seen, which
+    is always left.
+    """
+    # Where no pair gives anything up, unseen ones still get half an occurrence between them.
+    left = np.maximum(1 - kept / counts, 0.5 / (counts + 0.5))
+    weight = np.log10(left / np.maximum(1 - covered, unseen))
+    return weight, np.log10((1 - left) / kept) - weight
 
-def _weights(pairs: DataFrame, known: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Discounts by count, and for each history the back-off weight and the scale of its seen pairs, in log10."""
+
+def _history_sums(histories: np.ndarray, counts: np.ndarray, seen: np.ndarray, vocabulary: Vocabulary,
+                  discounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct histories, where each entry's is among them, and what they keep, cover and count."""
+    found, at = np.unique(histories, return_inverse=True)
+    kept = discounts[np.minimum(counts, DISCOUNTED + 1)] * counts
+    return found, at, *(np.bincount(at, v, len(found)).astype(float) for v in (kept, vocabulary.single(seen), counts))
+
+
+def _fitted_weights(pairs: DataFrame, known: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Discounts by count, and the weights of listed histories by place."""
 
     def count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column(0).to_pylist():
-                found = np.bincount(np.minimum(np.frombuffer(row, "<i8"), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+                found = np.bincount(np.minimum(_unpacked(row), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
                 yield pa.RecordBatch.from_pydict({"seen": np.arange(len(found)), "n": found})
 
     met = {r.seen: r.n for r in pairs.select("counts").mapInArrow(count_counts, "seen long, n long")
            .groupBy("seen").agg(F.sum("n").alias("n")).collect()}
     discounts = good_turing(met)
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single = known.value.single()
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys, seen = _unpacked(keys), np.frombuffer(seen, "<i8")
-                histories, at = np.unique(keys >> 20, return_inverse=True)
-                yield pa.RecordBatch.from_pydict({
-                    "history": histories,
-                    "kept": np.bincount(at, discounts[np.minimum(seen, DISCOUNTED + 1)] * seen, len(histories)),
-                    "covered": np.bincount(at, single[keys & 0xFFFFF], len(histories))})
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                histories, counts, seen = map(_unpacked, row)
+                listed = histories >= 0  # the mark of other words is the sign
+                found, _, kept, covered, _ = _history_sums(histories[listed], counts[listed], seen[listed],
+                                                           known.value, discounts)
+                yield pa.RecordBatch.from_pydict({"history": found, "kept": kept, "covered": covered})
 
     # A row for each history, of which there are as many as listed words.
-    sums = pairs.select("keys", "counts").mapInArrow(kept, "history long, kept double, covered double") \
+    total = pairs.select("histories", "counts", "words").mapInArrow(sums, "history long, kept double, covered double") \
         .groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("covered").alias("covered")).toArrow()
     counts = known.value.counts
-    weight, scale = np.zeros(len(counts)), np.zeros(len(counts))
-    history = sums["history"].to_numpy()
-    share, free = sums["kept"].to_numpy() / counts[history], 1 - sums["covered"].to_numpy()
-    full = free < 1e-9  # every symbol was seen after it: nothing is left to back off to
-    # Where no pair gives anything up, unseen ones still get half an occurrence between them.
-    left = np.where(full, 0, np.maximum(1 - share, 0.5 / (counts[history] + 0.5)))
-    weight[history] = np.log10(np.where(full, 1, left) / np.where(full, 1, free))
-    scale[history] = np.log10((1 - left) / share)
-    return discounts, weight, scale
+    weight, gain = np.zeros(len(counts)), np.zeros(len(counts))
+    at = total["history"].to_numpy()
+    weight[at], gain[at] = _weights(total["kept"].to_numpy(), total["covered"].to_numpy(), counts[at],
+                                    known.value.single(0))
+    return discounts, weight, gain
+
+
+def _gains(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: tuple[np.ndarray, ...]
+           ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(keys, gains, counts) of each stored bucket: log10 of how much likelier its pairs are than by backing off."""
+    discounts, _, listed_gain = weights
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("keys", "histories", "counts", "words"))):
+            keys, histories, counts, seen = map(_unpacked, row)
+            gain = listed_gain[np.maximum(histories, 0)]
+            other = np.flatnonzero(histories < 0)
+            _, at, kept, covered, total = _history_sums(histories[other], counts[other], seen[other], vocabulary, discounts)
+            gain[other] = _weights(kept, covered, total, vocabulary.single(0))[1][at]
+            kept = discounts[np.minimum(counts, DISCOUNTED + 1)] * counts
+            yield keys, gain + np.log10(kept) - np.log10(vocabulary.single(seen)), counts
 
 
 def good_turing(met: dict[int, int]) -> np.ndarray:
@@ -228,6 +350,15 @@ def good_turing(met: dict[int, int]) -> np.ndarray:
     return shares
 
 
+def _found(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in the table, and their values."""
+    if not len(table[0]):
+        return np.zeros(len(keys), bool), np.empty(0)
+    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+    hit = table[0][at] == keys
+    return hit, table[1][at[hit]]
+
+
 def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``) of each document.
 
@@ -237,79 +368,84 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     have none, are scored as one document of all their texts.
     """
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.col(text))
-    known, shares, buckets = model.vocabulary, model.shares, model.buckets
+    known, weights, frequent = model.vocabulary, model.weights, model.frequent
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_symbol = known.value.base(known.value.counts)
-        seen = known.value.counts > 0
-        for batch in (part for whole in batches for part in slices(whole, [1], 2 << 20)):
-            made = []
-            for value in batch.column(1).to_pylist():
-                listed = words(value)
-                symbols = np.fromiter(map(known.value.symbols.get, listed, repeat(0)), np.int64, len(listed))
-                symbols = np.append(symbols[symbols > 0], known.value.end)
-                rare = Counter(w for w in listed if w not in known.value.symbols)
-                made.append((len(listed) + 1, int(seen[symbols].sum()), float(by_symbol[symbols].sum()),
-                             [{"word": w.decode(), "n": n} for w, n in rare.items()]))
-            columns = [pa.array(c, t) for c, t in zip(zip(*made), (
-                pa.int64(), pa.int64(), pa.float64(),
-                pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
-                                             names=["doc_id", "n_tokens", "n_known", "base_score", "rare"])
+        """What is known of each document without looking anything up, and its other words."""
+        counts = known.value.counts
+        base = np.log10(known.value.single(counts))
+        base[0] = 0
+        for ids, lengths, histories, codes in _slices(batches, known.value):
+            starts = np.cumsum(lengths) - lengths
+            places, other = _places(codes), codes >= _HASHED
+            more = weights.value[1][places]
+            hit, gains = _found(_keys(histories, codes).view(np.int64), frequent.value)
+            more[hit] += gains
+            own = np.add.reduceat(base[places], starts)
+            ends = np.concatenate([[0], np.cumsum(np.add.reduceat(other.astype(np.int64), starts))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(lengths), pa.array(np.add.reduceat((counts[places] > 0).astype(np.int64), starts)),
+                 pa.array(own), pa.array(own + np.add.reduceat(more, starts)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[other].view(np.int64)))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, (ids, pairs) in enumerate(_slices(batches, known.value), first):
-            made = [(number, b, ids[at].astype("<i8").tobytes(), _packed(pairs[at]))
-                    for b, at in _by_bucket(pairs, buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)],
-                                             names=["slice", "bucket", "ids", "asked"])
+        for number, (ids, lengths, histories, codes) in enumerate(_slices(batches, known.value), first):
+            keys = _keys(histories, codes)
+            rest = np.flatnonzero(~_found(keys.view(np.int64), frequent.value)[0])
+            keys, ids = keys[rest], np.repeat(ids, lengths)[rest]
+            bucket = known.value.buckets(histories[rest], codes[rest])
+            yield from _batch("slice bucket ids asked", [
+                (number, b, _packed(ids[at]), _packed(keys[at])) for b, at in _by_bucket(bucket, known.value.n_buckets)])
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        discounts, weight, scale = shares.value
-        counts, single = known.value.counts, np.log10(np.maximum(known.value.single(), 1e-300))
-        keys = _unpacked(stored["keys"][0].as_py()) if len(stored) else np.empty(0, np.int64)
-        seen = np.frombuffer(stored["counts"][0].as_py(), "<i8") if len(stored) else np.empty(0, np.int64)
-        names, sums = [], []
-        for ids, pairs in zip(asked["ids"].to_pylist(), asked["asked"].to_pylist()):
-            ids, pairs = np.frombuffer(ids, "<i8"), _unpacked(pairs)
-            history = pairs >> 20
-            scores = weight[history] + single[pairs & 0xFFFFF]
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-                hit = np.flatnonzero(keys[at] == pairs)
-                found = seen[at[hit]]
-                scores[hit] = scale[history[hit]] + np.log10(
-                    discounts[np.minimum(found, DISCOUNTED + 1)] * found / counts[history[hit]])
-            docs_here, at = np.unique(ids, return_inverse=True)
-            names.append(docs_here.astype("<i8").tobytes())
-            sums.append(np.bincount(at, scores, len(docs_here)).astype("<f8").tobytes())
-        return pa.table({"slice": asked["slice"].cast(pa.int64()), "ids": pa.array(names, pa.binary()),
-                         "sums": pa.array(sums, pa.binary())})
+        """What the pairs asked for gain, added up by document; pairs never seen gain nothing."""
+        made = []
+        for keys, gains, _ in _gains(iter(stored.to_batches()), known.value, weights.value):
+            for number, ids, pairs in zip(*(asked[c].to_pylist() for c in ("slice", "ids", "asked"))):
+                hit, values = _found(_unpacked(pairs), (keys, gains))
+                here, at = np.unique(_unpacked(ids)[hit], return_inverse=True)
+                if len(here):
+                    made.append((number, _packed(here), _packed(np.bincount(at, values, len(here)))))
+        columns = zip(*made) if made else ([], [], [])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
+                        names=["slice", "ids", "sums"])
 
     def gather(answers: pa.Table) -> pa.Table:
         """A row for each document of a slice, which no bucket's partial sums outnumber."""
-        ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), "<i8")
-        docs_here, at = np.unique(ids, return_inverse=True)
-        sums = np.frombuffer(b"".join(answers["sums"].to_pylist()), "<f8")
-        return pa.table({"doc_id": docs_here, "score": np.bincount(at, sums, len(docs_here))})
+        here, at = np.unique(_joined(answers["ids"]), return_inverse=True)
+        sums = np.bincount(at, _joined(answers["sums"], np.float64), len(here)).astype(float)
+        return pa.table({"doc_id": here, "score": sums})
+
+    def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts and back-off weights of words that aren't listed, all of whose pairs share a bucket."""
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                histories, counts, seen = map(_unpacked, row)
+                other = histories < 0
+                found, _, kept, covered, total = _history_sums(histories[other], counts[other], seen[other],
+                                                               known.value, weights.value[0])
+                yield pa.RecordBatch.from_pydict({
+                    "word": found, "count": total.astype(np.int64),
+                    "weight": _weights(kept, covered, total, known.value.single(0))[0]})
 
     profiles = store(rows.mapInArrow(profile, "doc_id long, n_tokens long, n_known long, base_score double, "
-                                              "rare array<struct<word: string, n: long>>"))
+                                              "score double, others array<long>"))
     asked = rows.mapInArrow(requests, "slice long, bucket long, ids binary, asked binary")
     answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")) \
         .applyInArrow(answer, "slice long, ids binary, sums binary")
     paired = store(answers.groupBy("slice").applyInArrow(gather, "doc_id long, score double"))
 
+    learned = model.pairs.select("histories", "counts", "words") \
+        .mapInArrow(other_words, "word long, count long, weight double")
     listed = known.value
-    seen = F.coalesce("count", F.lit(0))
-    within = F.log10((seen + 0.5) / F.lit(float(listed.counts[0] + 0.5 * (listed.rare_types + 1))))
-    base = F.log10((seen + 0.5) / F.lit(float(listed.tokens + 0.5 * (listed.types + 1))))
-    rare = profiles.select("doc_id", F.inline("rare")).join(model.words, "word", "left")
+    count = F.coalesce("count", F.lit(0))
+    base = F.log10((count + 0.5) / F.lit(float(listed.tokens + 0.5 * (listed.types + 1))))
+    others = profiles.select("doc_id", F.explode("others").alias("word")).join(learned, "word", "left")
     zero, none = F.lit(0).cast("long"), F.lit(0.0)
-    parts = profiles.select("doc_id", "n_tokens", "n_known", "base_score", none.alias("score")) \
-        .union(rare.select("doc_id", zero, F.when(seen > 0, F.col("n")).otherwise(0), F.col("n") * base,
-                           F.col("n") * within)) \
+    parts = profiles.drop("others") \
+        .union(others.select("doc_id", zero, (count > 0).cast("long"), base, base + F.coalesce("weight", none))) \
         .union(paired.select("doc_id", zero, zero, none, "score"))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     return parts.groupBy("doc_id").agg(*sums) \
