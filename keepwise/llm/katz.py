@@ -26,6 +26,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
@@ -37,22 +38,23 @@ FREQUENT_WORDS = 200_000
 FREQUENT_PAIRS = 65_536
 """How many words and, at most, pairs are broadcast."""
 SLICE_TOKENS = 1_000_000
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 """Tokens that a task gathers before it sends them on, and that a bucket of pairs holds, about."""
 DISCOUNTED = 5
 """Pairs seen more often than this keep their whole count."""
 END = ""
 _NO_ID = -(1 << 63)  # stands in for a missing id, as packed arrays hold no nulls
 _HASHED = np.uint64(1 << 63)  # marks the code of a word that isn't listed
-_PAIRS = "bucket long, keys binary, histories binary, counts binary, words binary"
+_WORDS_AT_ONCE = 100_000  # kept as single objects, before they become codes
+_PAIRS = "bucket long, histories binary, following binary, counts binary, seen binary"
 
 
 def words(text: bytes | None) -> Iterator[list[bytes]]:
-    """Runs of anything but ASCII blanks, A-Z lowered, at most ``SLICE_TOKENS`` at a time."""
+    """Runs of anything but ASCII blanks, A-Z lowered, so many at a time."""
     rest = (text or b"").lower()
     while rest:
-        found = rest.split(None, SLICE_TOKENS)
-        rest = found.pop() if len(found) > SLICE_TOKENS else b""
+        found = rest.split(None, _WORDS_AT_ONCE)
+        rest = found.pop() if len(found) > _WORDS_AT_ONCE else b""
         yield found
 
 
@@ -94,7 +96,7 @@ class Vocabulary:
 @dataclass
 class KatzModel:
     vocabulary: Broadcast
-    pairs: DataFrame  # a row per bucket: sorted pairs, their histories, how often they and their second words were seen
+    pairs: DataFrame  # a row per bucket: its pairs, how often they were seen, and their second words where not listed
     weights: Broadcast  # discounts by count; by place, what _weights gives
     frequent: Broadcast  # sorted keys of the most frequent pairs, and their gains
 
@@ -115,7 +117,7 @@ def _keys(histories: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
-    """(ids, lengths, histories, codes) of many texts at once: an id and a length for each text, a code for each token."""
+    """(ids, lengths, histories, codes) of many texts at once: two entries for each text, then two for each token."""
     ids, lengths, codes, pending, size = [], [], [], [], 0
 
     def made() -> tuple[np.ndarray, ...]:
@@ -130,7 +132,7 @@ def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
             for found in words(text):
                 length += len(found)
                 pending += found
-                if len(pending) >= SLICE_TOKENS:
+                if len(pending) >= _WORDS_AT_ONCE:
                     codes.append(vocabulary.codes(pending))
                     pending = []
             pending.append(b"")
@@ -170,18 +172,29 @@ def _batch(names: str, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted_pairs(histories: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct pairs: histories, second words, counts."""
+    """Distinct pairs by history, which makes them small when compressed: histories, second words, counts."""
     _, at, counts = np.unique(_keys(histories, following), return_index=True, return_counts=True)
-    return histories[at], following[at], counts
+    order = np.argsort(histories[at])
+    return histories[at][order], following[at][order], counts[order]
 
 
-def _pair_rows(vocabulary: Vocabulary, histories: np.ndarray, following: np.ndarray, counts: np.ndarray,
-               seen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows for the buckets of these pairs; ``seen``: how often each second word was seen."""
-    columns = [_keys(histories, following), histories, counts, seen]
-    return _batch("bucket keys histories counts words", [
-        (b, *(_packed(c[at]) for c in columns))
-        for b, at in _by_bucket(vocabulary.buckets(histories, following), vocabulary.n_buckets)])
+def _pair_rows(vocabulary: Vocabulary, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows for the buckets of pairs: histories, second words, counts, and those of second words that aren't listed."""
+    return _batch("bucket histories following counts seen", [
+        (b, *(_packed(c[at]) for c in columns), *[b""] * (4 - len(columns)))
+        for b, at in _by_bucket(vocabulary.buckets(*columns[:2]), vocabulary.n_buckets)])
+
+
+def _stored(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
+    """Histories, second words, counts and the second words' own counts of each stored bucket.
+
+    Pairs that end in a listed word come first, and only the others have their words' counts stored.
+    """
+    for row in zip(*(batch.column(c).to_pylist() for c in ("histories", "following", "counts", "seen"))):
+        histories, following = (_unpacked(v, np.uint64) for v in row[:2])
+        counts, seen = map(_unpacked, row[2:])
+        listed = len(following) - len(seen)
+        yield histories, following, counts, np.concatenate([vocabulary.counts[_places(following[:listed])], seen])
 
 
 def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS,
@@ -197,8 +210,7 @@ def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUEN
     def listed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, histories, codes in _slices(batches, known.value):
             listed = codes < _HASHED
-            histories, following, counts = _counted_pairs(histories[listed], codes[listed])
-            yield from _pair_rows(known.value, histories, following, counts, known.value.counts[_places(following)])
+            yield from _pair_rows(known.value, *_counted_pairs(histories[listed], codes[listed]))
 
     def other_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, histories, codes in _slices(batches, known.value):
@@ -214,14 +226,23 @@ def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUEN
         counts = _joined(group["counts"])
         found, at = np.unique(following, return_inverse=True)
         seen = np.bincount(at, counts, len(found)).astype(np.int64)[at]
-        return pa.Table.from_batches(_pair_rows(known.value, histories, following, counts, seen))
+        order = np.argsort(histories)
+        return pa.Table.from_batches(_pair_rows(known.value, *(c[order] for c in (histories, following, counts, seen))))
 
     def merge(group: pa.Table) -> pa.Table:
-        keys, first, at = np.unique(_joined(group["keys"]), return_index=True, return_inverse=True)
-        counts = np.bincount(at, _joined(group["counts"]), len(keys)).astype(np.int64)
-        row = (group["bucket"][0].as_py(), _packed(keys), _packed(_joined(group["histories"])[first]),
-               _packed(counts), _packed(_joined(group["words"])[first]))
-        return pa.Table.from_batches(_batch("bucket keys histories counts words", [row]))
+        """One row of a bucket's pairs, those that end in a listed word first."""
+        merged = []
+        own = pc.greater(pc.binary_length(group["seen"]), 0)
+        for part in (group.filter(pc.invert(own)), group.filter(own)):
+            histories, following = (_joined(part[c], np.uint64) for c in ("histories", "following"))
+            keys, first, at = np.unique(_keys(histories, following), return_index=True, return_inverse=True)
+            counts = np.bincount(at, _joined(part["counts"]), len(keys)).astype(np.int64)
+            order = np.argsort(histories[first])
+            first = first[order]
+            merged.append((histories[first], following[first], counts[order], _joined(part["seen"])[first]
+                           if merged else np.empty(0, np.int64)))
+        row = (group["bucket"][0].as_py(), *(_packed(np.concatenate(c)) for c in zip(*merged)))
+        return pa.Table.from_batches(_batch("bucket histories following counts seen", [row]))
 
     # The counts of words that aren't listed are met in one place first.
     others = rows.mapInArrow(other_pairs, "place long, histories binary, following binary, counts binary") \
@@ -302,15 +323,14 @@ def _fitted_weights(pairs: DataFrame, known: Broadcast) -> tuple[np.ndarray, np.
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                histories, counts, seen = map(_unpacked, row)
-                listed = histories >= 0  # the mark of other words is the sign
-                found, _, kept, covered, _ = _history_sums(histories[listed], counts[listed], seen[listed],
-                                                           known.value, discounts)
+            for histories, _, counts, seen in _stored(batch, known.value):
+                listed = histories < _HASHED
+                found, _, kept, covered, _ = _history_sums(histories[listed].view(np.int64), counts[listed],
+                                                           seen[listed], known.value, discounts)
                 yield pa.RecordBatch.from_pydict({"history": found, "kept": kept, "covered": covered})
 
     # A row for each history, of which there are as many as listed words.
-    total = pairs.select("histories", "counts", "words").mapInArrow(sums, "history long, kept double, covered double") \
+    total = pairs.mapInArrow(sums, "history long, kept double, covered double") \
         .groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("covered").alias("covered")).toArrow()
     counts = known.value.counts
     weight, gain = np.zeros(len(counts)), np.zeros(len(counts))
@@ -322,17 +342,18 @@ def _fitted_weights(pairs: DataFrame, known: Broadcast) -> tuple[np.ndarray, np.
 
 def _gains(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: tuple[np.ndarray, ...]
            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(keys, gains, counts) of each stored bucket: log10 of how much likelier its pairs are than by backing off."""
+    """(sorted keys, gains, counts) of each stored bucket: log10 of how much likelier pairs are than by backing off."""
     discounts, _, listed_gain = weights
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("keys", "histories", "counts", "words"))):
-            keys, histories, counts, seen = map(_unpacked, row)
-            gain = listed_gain[np.maximum(histories, 0)]
-            other = np.flatnonzero(histories < 0)
-            _, at, kept, covered, total = _history_sums(histories[other], counts[other], seen[other], vocabulary, discounts)
-            gain[other] = _weights(kept, covered, total, vocabulary.single(0))[1][at]
-            kept = discounts[np.minimum(counts, DISCOUNTED + 1)] * counts
-            yield keys, gain + np.log10(kept) - np.log10(vocabulary.single(seen)), counts
+        for histories, following, counts, seen in _stored(batch, vocabulary):
+            gain = listed_gain[_places(histories)]
+            other = np.flatnonzero(histories >= _HASHED)
+            _, at, *sums = _history_sums(histories[other], counts[other], seen[other], vocabulary, discounts)
+            gain[other] = _weights(*sums, vocabulary.single(0))[1][at]
+            gain += np.log10(discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / vocabulary.single(seen))
+            keys = _keys(histories, following).view(np.int64)
+            order = np.argsort(keys)
+            yield keys[order], gain[order], counts[order]
 
 
 def good_turing(met: dict[int, int]) -> np.ndarray:
@@ -383,9 +404,9 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
             more[hit] += gains
             own = np.add.reduceat(base[places], starts)
             ends = np.concatenate([[0], np.cumsum(np.add.reduceat(other.astype(np.int64), starts))])
+            seen = np.add.reduceat((counts[places] > 0).astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(lengths), pa.array(np.add.reduceat((counts[places] > 0).astype(np.int64), starts)),
-                 pa.array(own), pa.array(own + np.add.reduceat(more, starts)),
+                [*map(pa.array, (ids, lengths, seen, own, own + np.add.reduceat(more, starts))),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[other].view(np.int64)))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
 
@@ -397,7 +418,8 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
             keys, ids = keys[rest], np.repeat(ids, lengths)[rest]
             bucket = known.value.buckets(histories[rest], codes[rest])
             yield from _batch("slice bucket ids asked", [
-                (number, b, _packed(ids[at]), _packed(keys[at])) for b, at in _by_bucket(bucket, known.value.n_buckets)])
+                (number, b, _packed(ids[at]), _packed(keys[at]))
+                for b, at in _by_bucket(bucket, known.value.n_buckets)])
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         """What the pairs asked for gain, added up by document; pairs never seen gain nothing."""
@@ -421,11 +443,10 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts and back-off weights of words that aren't listed, all of whose pairs share a bucket."""
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                histories, counts, seen = map(_unpacked, row)
-                other = histories < 0
-                found, _, kept, covered, total = _history_sums(histories[other], counts[other], seen[other],
-                                                               known.value, weights.value[0])
+            for histories, _, counts, seen in _stored(batch, known.value):
+                other = histories >= _HASHED
+                found, _, kept, covered, total = _history_sums(histories[other].view(np.int64), counts[other],
+                                                               seen[other], known.value, weights.value[0])
                 yield pa.RecordBatch.from_pydict({
                     "word": found, "count": total.astype(np.int64),
                     "weight": _weights(kept, covered, total, known.value.single(0))[0]})
@@ -437,8 +458,7 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
         .applyInArrow(answer, "slice long, ids binary, sums binary")
     paired = store(answers.groupBy("slice").applyInArrow(gather, "doc_id long, score double"))
 
-    learned = model.pairs.select("histories", "counts", "words") \
-        .mapInArrow(other_words, "word long, count long, weight double")
+    learned = model.pairs.mapInArrow(other_words, "word long, count long, weight double")
     listed = known.value
     count = F.coalesce("count", F.lit(0))
     base = F.log10((count + 0.5) / F.lit(float(listed.tokens + 0.5 * (listed.types + 1))))
