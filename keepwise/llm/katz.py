@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -29,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwise.llm.columns import store
@@ -101,6 +102,21 @@ class KatzModel:
     frequent: Broadcast  # sorted keys of the most frequent pairs, and their gains
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows of packed pairs hold megabytes, so few of them go to Python at once."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "8m")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _places(codes: np.ndarray) -> np.ndarray:
     """Places of listed words, 0 for others."""
     return np.where(codes < _HASHED, codes, 0).astype(np.int64)
@@ -154,12 +170,20 @@ def _by_bucket(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Eight-byte values, all first bytes before all second ones, so that compression drops bytes that are all alike."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Eight-byte values, all first bytes before all second ones, without the last ones where they are all zero."""
+    if not len(values):
+        return b""
+    used = max(1, (int(values.view(np.uint64).max()).bit_length() + 7) // 8)
+    return bytes([used]) + values.view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
 
 
 def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    if not data:
+        return np.empty(0, kind)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[0]] = planes.T
+    return values.view(kind).ravel()
 
 
 def _joined(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
@@ -190,7 +214,9 @@ def _stored(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[np.
 
     Pairs that end in a listed word come first, and only the others have their words' counts stored.
     """
-    for row in zip(*(batch.column(c).to_pylist() for c in ("histories", "following", "counts", "seen"))):
+    columns = [batch.column(c) for c in ("histories", "following", "counts", "seen")]
+    for i in range(batch.num_rows):
+        row = [c[i].as_py() for c in columns]
         histories, following = (_unpacked(v, np.uint64) for v in row[:2])
         counts, seen = map(_unpacked, row[2:])
         listed = len(following) - len(seen)
@@ -247,8 +273,9 @@ def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUEN
     # The counts of words that aren't listed are met in one place first.
     others = rows.mapInArrow(other_pairs, "place long, histories binary, following binary, counts binary") \
         .groupBy("place").applyInArrow(with_word_counts, _PAIRS)
-    pairs = store(rows.mapInArrow(listed_pairs, _PAIRS).union(others).groupBy("bucket").applyInArrow(merge, _PAIRS))
-    weights = spark.sparkContext.broadcast(_fitted_weights(pairs, known))
+    with _small_batches(spark):
+        pairs = store(rows.mapInArrow(listed_pairs, _PAIRS).union(others).groupBy("bucket").applyInArrow(merge, _PAIRS))
+        weights = spark.sparkContext.broadcast(_fitted_weights(pairs, known))
     least = known.value.tokens / frequent_pairs  # so at most that many pairs are seen so often
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +283,8 @@ def fit_katz(texts: DataFrame, text: str = "text", frequent_words: int = FREQUEN
             often = counts >= least
             yield pa.RecordBatch.from_pydict({"key": keys[often], "gain": gains[often]})
 
-    top = pairs.mapInArrow(frequent, "key long, gain double").toArrow()
+    with _small_batches(spark):
+        top = pairs.mapInArrow(frequent, "key long, gain double").toArrow()
     order = np.argsort(top["key"].to_numpy())
     return KatzModel(known, pairs, weights, spark.sparkContext.broadcast(
         (top["key"].to_numpy()[order], top["gain"].to_numpy()[order])))
@@ -456,9 +484,10 @@ def score_texts(docs: DataFrame, model: KatzModel, doc_id: str = "doc_id", text:
     asked = rows.mapInArrow(requests, "slice long, bucket long, ids binary, asked binary")
     answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")) \
         .applyInArrow(answer, "slice long, ids binary, sums binary")
-    paired = store(answers.groupBy("slice").applyInArrow(gather, "doc_id long, score double"))
+    with _small_batches(docs.sparkSession):
+        paired = store(answers.groupBy("slice").applyInArrow(gather, "doc_id long, score double"))
+        learned = store(model.pairs.mapInArrow(other_words, "word long, count long, weight double"))
 
-    learned = model.pairs.mapInArrow(other_words, "word long, count long, weight double")
     listed = known.value
     count = F.coalesce("count", F.lit(0))
     base = F.log10((count + 0.5) / F.lit(float(listed.tokens + 0.5 * (listed.types + 1))))
