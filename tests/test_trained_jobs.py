@@ -63,3 +63,30 @@ def test_approximate_scores_and_bands_are_close(spark, sf_medium):
         columns = columns or exact.columns
         same = rough.select(*columns).intersect(exact.select(*columns)).count()
         assert rough.count() == exact.count() and same > 0.97 * exact.count()
+
+
+def test_all_starts_of_all_cluster_counts_share_their_jobs(spark):
+    """Three made-up heaps of customers: the jobs of a fit don't grow with its starts, and equal points end it early."""
+    rows = [(i, float(i % 3 * 10) + i % 7 / 10, float(i % 3), i % 5 / 10) for i in range(600)]
+    schema = "customer_id long, recency_z double, frequency_z double, monetary_z double"
+    points, tracker = spark.createDataFrame(rows, schema), spark.sparkContext.statusTracker()
+
+    def fitted(n_init, ks):
+        spark.sparkContext.setJobGroup(f"fit-{n_init}-{len(ks)}", "counts the jobs of one fit")
+        try:
+            found = models.kmeans_fits(points, ks, n_init=n_init)
+            return found, len(tracker.getJobIdsForGroup(f"fit-{n_init}-{len(ks)}"))
+        finally:
+            spark.sparkContext._jsc.clearJobGroup()
+
+    found, jobs = fitted(20, range(2, 7))
+    assert jobs < 20 * 5
+    at = np.array([r[1:] for r in rows])
+    for k, (centres, cost) in found.items():
+        squares = ((at[:, None] - centres) ** 2).sum(2)
+        own = squares.argmin(1)
+        assert set(own) == set(range(k)) and cost == pytest.approx(squares.min(1).sum())
+        assert np.allclose(centres, [at[own == c].mean(0) for c in range(k)])
+    two = spark.createDataFrame([(i, float(i % 2), 0.0, 0.0) for i in range(9)], schema)
+    centres, cost = models.kmeans_fits(two, [4])[4]
+    assert sorted(centres[:, 0]) == [0, 1] and cost == 0
