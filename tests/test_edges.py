@@ -76,3 +76,17 @@ def test_threshold_ties_are_monitor(spark):
     labels = spark.createDataFrame([("🔴 Retain Immediately",), ("🔴 retain immediately",), ("⚪ Let Go ",)], "action string")
     codes = [r.c for r in labels.select(decisions.code_of_label(F.col("action")).alias("c")).collect()]
     assert codes == ["retain", None, None]
+
+
+def test_invoice_totals_equal_those_of_the_clean_lines(spark):
+    """Made-up lines of one invoice that differ only in where a text or a null stands, some repeated."""
+    rows = [("1", *texts, q, "2024-03-01 10:00:00", 0.1, "7", country)
+            for texts in (("A", None), (None, "A"), (None, None), ("A", ""), ("", "A"), ("AB", "C"), ("A", "BC"))
+            for q in ("1", "1.0", "2") for country in ("France", "")]
+    rows += [(invoice, "A", None, "1", "3/1/24 10:00", 0.1, "7", "France") for invoice in "12"]
+    raw = spark.createDataFrame(rows * 2, RAW)
+    want = rfm.invoice_totals(cleaning.clean_transactions(raw))
+    totals = rfm.invoice_totals(cleaning.clean_amounts(raw))
+    # Lines are sent between tasks once; the plan is read before it runs, when it stands there once.
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, want.collect())) and totals.count() == 2
