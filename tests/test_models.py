@@ -7,6 +7,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -249,6 +252,28 @@ def test_fitted_trees_convert_to_the_same_probabilities(spark):
         assert r.ours == pytest.approx(r.churn_probability, abs=1e-12)
 
 
+def test_boosted_trees_are_mllibs_in_few_jobs(spark):
+    """On made-up customers, with one value held by many, few and many different values."""
+    rng = np.random.default_rng(2)
+    orders, spend = rng.geometric(0.4, 1500), np.round(rng.lognormal(5, 1, 1500), 2)
+    value = rng.uniform(0, 500, 1500) * (orders > 1)
+    left = rng.uniform(size=1500) < 1 / (1 + np.exp(orders - 2 - spend / 400))
+    rows = [(float(o), float(s), float(v), float(c)) for o, s, v, c in zip(orders, spend, value, left)]
+    df = VectorAssembler(inputCols=list(models.FEATURES), outputCol="vector").transform(
+        spark.createDataFrame(rows, "frequency double, monetary double, predicted_ltv double, churned double")).cache()
+    spark.sparkContext.setJobGroup("boosted", "counts the jobs of one fit")
+    try:
+        model = models.fit_boosted_trees(df, trees=30)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted")) < 30
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(model.trees) == 30
+    ours = models.gbt_probability(models.fit_boosted_trees(df, trees=5), df)
+    mllib = GBTClassifier(featuresCol="vector", labelCol="churned", maxIter=5, maxDepth=4, stepSize=0.1).fit(df)
+    both = np.array(mllib.transform(ours).select("churn_probability", vector_to_array("probability")[1]).collect())
+    assert np.allclose(both[:, 0], both[:, 1], rtol=0, atol=1e-9)
+
+
 def test_bundle_round_trip_and_missing_parts(spark, tmp_path):
     values = {("bgnbd", "r"): 0.2, ("trees", "base_margin"): 0.0, ("decision", "ltv_median"): 3.0}
     rows = [{"tree_id": 0, "node_id": 0, "feature": None, "threshold": None, "yes_id": None, "no_id": None,
