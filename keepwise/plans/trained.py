@@ -7,7 +7,9 @@ passes an iterative fit makes never recompute the cleaning.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +99,15 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_auc(cust: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """fold, customers, auc of the logistic model fitted on the other folds."""
     with_folds = materialize(models.stratified_folds(cust, folds, seed))
+
+    def fit(fold: int) -> tuple:
+        return models.fit_logistic(with_folds.where(F.col("fold") != fold))
+
+    # A fit is many short passes, which leave room for those of the other folds.
+    with ThreadPool(folds) as pool:
+        fits = pool.map(inheritable_thread_target(cust.sparkSession)(fit), range(1, folds + 1))
     parts = []
-    for fold in range(1, folds + 1):
-        train = with_folds.where(F.col("fold") != fold)
-        model, stats = models.fit_logistic(train)
+    for fold, (model, stats) in enumerate(fits, 1):
         held = with_folds.where(F.col("fold") == fold).withColumn(
             "churn_probability", models.logistic_probability_column(model, stats))
         auc = metrics.roc_auc(held)
