@@ -31,14 +31,17 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _in_ranges(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Rows in range partitions.  Without a number given, Spark joins neighbouring ones that turn out small."""
+    return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+
+
 def global_row_number(df: DataFrame, order: Sequence[str | Column],
                       name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Add a 1-based global row number in the given (unique) order."""
     keys = _order_columns(order)
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *keys)
+    ranged = (_in_ranges(df, keys, partitions)
               .sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = materialize(ranged
@@ -62,9 +65,7 @@ def global_running_total(df: DataFrame, order: Sequence[str | Column], weight: s
     supplies the offsets, as in :func:`global_row_number`.
     """
     keys = _order_columns(order)
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(partitions, *keys).withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(_in_ranges(df, keys, partitions).withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_run", F.sum(weight).over(within))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_n"))

@@ -29,6 +29,13 @@ def test_global_row_number_ignores_partitioning(spark):
     assert sorted(a.values()) == list(range(1, 501))
 
 
+def test_few_rows_are_ranked_in_few_files(spark):
+    df = spark.range(500).withColumn("one", F.lit(1))
+    for ranked in (global_row_number(df, ["id"], "rank"), global_running_total(df, ["id"], "one", "rank")):
+        assert ranked.where("rank <> id + 1").isEmpty()
+        assert len(ranked.inputFiles()) == 1
+
+
 def test_exact_quantiles_match_numpy(spark):
     values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, 5.0, 3.0, 5.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
