@@ -36,6 +36,15 @@ def test_few_rows_are_ranked_in_few_files(spark):
         assert len(ranked.inputFiles()) == 1
 
 
+def test_smote_searches_neighbours_once(spark, capsys):
+    rows = [(i, float(i % 7), float(i), 0.0, int(i < 20)) for i in range(60)]
+    train = spark.createDataFrame(rows, "customer_id long, frequency double, monetary double, predicted_ltv double, churned int")
+    balanced = models.smote(train)
+    balanced.explain()
+    assert "InArrow" not in capsys.readouterr().out  # the search is over, only its stored result is read
+    assert {r.churned: r["count"] for r in balanced.groupBy("churned").count().collect()} == {0: 40, 1: 40}
+
+
 def test_exact_quantiles_match_numpy(spark):
     values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, 5.0, 3.0, 5.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
