@@ -36,6 +36,17 @@ def test_few_rows_are_ranked_in_few_files(spark):
         assert len(ranked.inputFiles()) == 1
 
 
+def test_training_rows_are_spread_over_the_cores(spark):
+    df, name = spark.range(500), models.TRAINING_PARTITIONS_CONF
+    assert models.training_partitions(df).rdd.getNumPartitions() == int(spark.conf.get(name))
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    try:
+        assert models.training_partitions(df).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_smote_searches_neighbours_once(spark, capsys):
     rows = [(i, float(i % 7), float(i), 0.0, int(i < 20)) for i in range(60)]
     train = spark.createDataFrame(rows, "customer_id long, frequency double, monetary double, predicted_ltv double, churned int")
