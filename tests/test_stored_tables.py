@@ -73,3 +73,16 @@ def test_an_earlier_export_stays_readable(spark, sf_small):
     first = fixed.write_decision_matrix(spark, sf_small)
     second = fixed.write_decision_matrix(spark, sf_small)
     assert first.count() == second.count() > 0
+
+
+def test_lines_are_cleaned_in_as_many_tasks_as_the_table_needs(spark, tmp_path, monkeypatch):
+    """A task holds its lines in memory, so their number must not follow the table's; the invoices are made up."""
+    spark.range(2000).selectExpr(
+        "CAST(id % 500 AS STRING) AS invoice", "CAST(id AS STRING) AS stock_code", "'MUG' AS description",
+        "'2' AS quantity", "'2024-03-01 10:00:00' AS invoice_date", "1.5D AS price",
+        "CAST(id % 100 AS STRING) AS customer_id", "'France' AS country", "TIMESTAMP '2024-03-02 00:00:00' AS loaded_at") \
+        .write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    monkeypatch.setattr(fixed, "TASK_LINES", 100, raising=False)
+    totals = fixed.customer_invoices(spark, str(tmp_path))
+    assert totals.count() == 500 and totals.agg(F.sum("total_price")).first()[0] == 6000
+    assert len(totals.inputFiles()) == 20
